@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 Day = dt.date | str
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _MICROS_PER_SECOND = 1_000_000
 
 
@@ -48,6 +47,10 @@ def midnight(day: Day) -> Column:
     return date_lit(day).cast("timestamp_ntz")
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
     return F.timestamp_diff("SECOND", start, end)
@@ -61,13 +64,13 @@ def add_seconds(ts: Column, seconds: Column | int) -> Column:
 
 def cut_to_second(ts: Column) -> Column:
     """Drop the fraction of a second (truncation, never rounding; nulls stay null)."""
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH, ts)
+    micros = F.timestamp_diff("MICROSECOND", _epoch(), ts)
     return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(_MICROS_PER_SECOND)), ts)
 
 
 def has_fraction(ts: Column) -> Column:
     """True when a time carries a fraction of a second."""
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH, ts)
+    micros = F.timestamp_diff("MICROSECOND", _epoch(), ts)
     return F.pmod(micros, F.lit(_MICROS_PER_SECOND)) != 0
 
 

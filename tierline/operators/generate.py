@@ -23,12 +23,18 @@ from tierline.functions.timeops import add_seconds, midnight, seconds_between
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
+def _partition_count(rows: DataFrame) -> int:
+    # A fixed count: both uses of the range exchange must see the same partitions,
+    # so it must not be coalesced at run time.
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def dense_ids(rows: DataFrame, order: Sequence[Column], name: str = "new_id", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ..., n in the given order, without gaps or repeats.
 
     Rows equal in every ordering column may swap numbers.
     """
-    ranged = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    ranged = rows.repartitionByRange(partitions or _partition_count(rows), *order)
     local = ranged.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
     local = local.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)).withColumn(
         "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _POSITION_BITS)
@@ -45,13 +51,17 @@ def dense_ids(rows: DataFrame, order: Sequence[Column], name: str = "new_id", pa
     )
 
 
-def running_offsets(rows: DataFrame, order: Sequence[Column], weight: str, name: str = "offset") -> DataFrame:
+def running_offsets(
+    rows: DataFrame, order: Sequence[Column], weight: str, name: str = "offset", partitions: int | None = None
+) -> DataFrame:
     """Add ``name`` = sum of ``weight`` over all rows strictly before each row in ``order``.
 
     The weighted twin of :func:`dense_ids`: a running sum inside each range
     partition plus the broadcast per-partition totals.
     """
-    ranged = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ranged = rows.repartitionByRange(partitions or _partition_count(rows), *order).withColumn(
+        "_part", F.spark_partition_id()
+    )
     w = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(weight).over(w) - F.col(weight))
     totals = ranged.groupBy("_part").agg(F.sum(weight).alias("_total"))
