@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tierline.plans.workspace import Workspace
 from tierline.streaming import sales as streams
 
+# The source sales file among the folder's tables.
+SOURCE_FILE = "src_sales.parquet"
+
 
 def _twice(job, spark: SparkSession, folder: str, out: str, checkpoint: str) -> None:
     for _ in range(2):
-        job(streams.sales_stream(spark, folder), out, checkpoint)
+        job(streams.sales_stream(spark, folder, SOURCE_FILE), out, checkpoint)
 
 
 def stream_load_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,12 +33,18 @@ from tierline.schemas import MONTH_KEY, SALES, SALES_SPEC, conform
 BATCH_ID = "batch_id"
 
 
-def sales_stream(spark: SparkSession, folder: str, table: str = "src_sales", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sales files arriving in ``folder`` (those named ``<table>.parquet`` or ``<table>-*.parquet``)."""
-    reader = (
-        spark.readStream.schema(SALES)
-        .option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
-    )
+def sales_stream(
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Sales files arriving in ``folder``, read under the declared schema.
+
+    ``file_glob`` limits the stream to matching file names (for example one table's
+    file in a folder shared with other tables); ``max_files_per_trigger`` bounds the
+    size of each micro-batch.
+    """
+    reader = spark.readStream.schema(SALES)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
