@@ -105,6 +105,11 @@ def month_key(ts: Column) -> Column:
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
+def day_key(ts: Column) -> Column:
+    """Integer ``YYYYMMDD`` of a date or time."""
+    return (F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)).cast("int")
+
+
 def month_keys_of_window(first_day: Day, last_day: Day) -> list[int]:
     """Month keys touched by the closed window ``[first 00:00:00, last+1 00:00:00]``.
 

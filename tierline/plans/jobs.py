@@ -73,7 +73,7 @@ def write_snapshot(
 ) -> None:
     """Compute day ``D`` from the warehouse tables and replace that day of the history."""
     users = warehouse.rows(USERS_SPEC)
-    sales = warehouse.rows(SALES_SPEC)
+    sales = warehouse.rows_before(SALES_SPEC, day)
     rows = with_run_time(snapshot(users, sales, day, registered_only), run_time)
     warehouse.replace_days(HISTORY_SPEC, rows, day, day)
 
@@ -81,7 +81,7 @@ def write_snapshot(
 def append_snapshot(warehouse: Warehouse, day: Day, run_time: dt.datetime) -> None:
     """Append a fresh snapshot of ``D`` and keep earlier copies (a rerun's effect)."""
     users = warehouse.rows(USERS_SPEC)
-    sales = warehouse.rows(SALES_SPEC)
+    sales = warehouse.rows_before(SALES_SPEC, day)
     warehouse.append(HISTORY_SPEC, with_run_time(snapshot(users, sales, day), run_time))
 
 
@@ -90,7 +90,7 @@ def write_history(
 ) -> None:
     """Build every snapshot from ``first_day`` to ``last_day`` and replace those days."""
     users = warehouse.rows(USERS_SPEC)
-    sales = warehouse.rows(SALES_SPEC)
+    sales = warehouse.rows_before(SALES_SPEC, last_day)
     rows = with_run_time(ltv_history(users, sales, first_day, last_day, registered_only), run_time)
     warehouse.replace_days(HISTORY_SPEC, rows, first_day, last_day)
 

@@ -64,6 +64,8 @@ MISSING_TIME = dt.datetime(1970, 1, 1, 0, 0, 0)
 
 # Partition column shared by every warehouse table: integer YYYYMM of the time column.
 MONTH_KEY = "month_key"
+# Sub-partition of day-grained tables: integer YYYYMMDD of the time column.
+DAY_KEY = "day_key"
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,9 @@ class TableSpec:
 
     ``time_col`` drives window loads and the month partition; ``sort_keys`` cluster
     rows inside each partition; ``fill`` gives the stored value of a missing field;
-    ``cut`` lists the time columns that are stored in whole seconds.
+    ``cut`` lists the time columns that are stored in whole seconds. With ``grain``
+    ``"day"`` each month partition is split into day sub-partitions, so that a
+    one-day load or snapshot rewrites days, not months.
     """
 
     name: str
@@ -81,11 +85,16 @@ class TableSpec:
     sort_keys: tuple[str, ...]
     fill: dict = field(default_factory=dict)
     cut: tuple[str, ...] = ()
+    grain: str = "month"
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def partition_cols(self) -> list[str]:
+        return [MONTH_KEY, DAY_KEY] if self.grain == "day" else [MONTH_KEY]
+
     def ddl(self) -> str:
         return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
 
@@ -106,6 +115,7 @@ SALES_SPEC = TableSpec(
     sort_keys=("id", "created_at"),
     fill={"id": 0, "user_id": 0, "branch": 0, "amount": 0},
     cut=("created_at",),
+    grain="day",
 )
 
 HISTORY_SPEC = TableSpec(
@@ -113,6 +123,7 @@ HISTORY_SPEC = TableSpec(
     schema=HISTORY,
     time_col="execution_day",
     sort_keys=("user_id", "execution_day"),
+    grain="day",
 )
 
 

@@ -1,24 +1,29 @@
 """The warehouse: typed, month-partitioned Parquet tables in catalog namespaces.
 
 Each table is an external catalog table stored under the warehouse root and
-partitioned by ``month_key`` (integer ``YYYYMM`` of its time column). Rows are
-clustered by the table's sort keys inside every partition.
+partitioned by ``month_key`` (integer ``YYYYMM`` of its time column). Day-grained
+tables split every month into ``day_key`` sub-partitions (integer ``YYYYMMDD``), so
+that replacing one day rewrites that day only. Rows are clustered by the table's
+sort keys inside every partition.
 
 Parquet tables cannot delete rows in place, so a window replace rewrites only the
-month partitions the window touches:
+partitions the window touches:
 
 1. stage the incoming slice in a per-run staging table, so the source is read once;
 2. union it with the surviving rows of the touched partitions and overwrite those
    partitions dynamically (untouched partitions are never read or written);
-3. overwrite with nothing, and drop, every touched partition left without rows;
+3. overwrite with nothing, and drop, every touched partition left without rows,
+   and remove a month left without any day;
 4. drop the staging table.
 
-The call returns only when the rewrite has committed.
+The call returns only when the rewrite has committed. One writer per table at a
+time is assumed, as for any Parquet table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +31,16 @@ from pyspark.sql import functions as F
 from tierline.functions.timeops import (
     Day,
     as_date,
+    day_key,
     day_suffix,
     in_closed_window,
     month_key,
-    month_keys_of_window,
 )
-from tierline.schemas import MONTH_KEY, TableSpec
+from tierline.schemas import DAY_KEY, MONTH_KEY, TableSpec
 from tierline.session import new_run_id
 
+Partition = tuple[int, ...]
+
 
 def month_keys_of_days(first_day: Day, last_day: Day) -> list[int]:
     """Month keys of the calendar days from ``first_day`` to ``last_day``."""
@@ -46,8 +53,38 @@ def month_keys_of_days(first_day: Day, last_day: Day) -> list[int]:
     return keys
 
 
+def partitions_of_days(spec: TableSpec, first_day: Day, last_day: Day) -> list[Partition]:
+    """Partition values covering every day from ``first_day`` to ``last_day``.
+
+    Computed from the bounds, not the data, so that partitions a rewrite empties
+    are rewritten too.
+    """
+    lo, hi = as_date(first_day), as_date(last_day)
+    if spec.grain != "day":
+        return [(k,) for k in month_keys_of_days(lo, hi)]
+    out = []
+    day = lo
+    while day <= hi:
+        out.append((day.year * 100 + day.month, day.year * 10000 + day.month * 100 + day.day))
+        day += dt.timedelta(days=1)
+    return out
+
+
+def partition_predicate(spec: TableSpec, parts: Sequence[Partition]) -> Column:
+    """Partition-column filter selecting ``parts`` (prunes directories at planning time)."""
+    months = sorted({p[0] for p in parts})
+    pred = F.col(MONTH_KEY).isin(months)
+    if spec.grain == "day":
+        pred = pred & F.col(DAY_KEY).isin(sorted({p[1] for p in parts}))
+    return pred
+
+
+def _spec_sql(spec: TableSpec, part: Partition) -> str:
+    return ", ".join(f"`{c}` = {v}" for c, v in zip(spec.partition_cols, part))
+
+
 class Warehouse:
-    """Month-partitioned tables of one namespace, plus a staging namespace."""
+    """Partitioned tables of one namespace, plus a staging namespace."""
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "ods", staging: str = "stg"):
         self.spark = spark
@@ -71,9 +108,11 @@ class Warehouse:
     def register(self, spec: TableSpec, name: str | None = None) -> None:
         """Make an existing table folder (or a new empty one) visible in the catalog."""
         name = name or spec.name
+        parts = ", ".join(f"`{c}` int" for c in spec.partition_cols)
+        cols = ", ".join(f"`{c}`" for c in spec.partition_cols)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({spec.ddl()}, `{MONTH_KEY}` int) "
-            f"USING parquet PARTITIONED BY (`{MONTH_KEY}`) LOCATION '{self.path(name)}'"
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({spec.ddl()}, {parts}) "
+            f"USING parquet PARTITIONED BY ({cols}) LOCATION '{self.path(name)}'"
         )
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
@@ -82,31 +121,46 @@ class Warehouse:
         name = name or spec.name
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         (
-            clustered(with_month_key(rows.select(*spec.columns), spec), spec)
+            clustered(with_partition_keys(rows.select(*spec.columns), spec), spec)
             .write.mode("overwrite")
             .format("parquet")
-            .partitionBy(MONTH_KEY)
+            .partitionBy(*spec.partition_cols)
             .option("path", self.path(name))
             .saveAsTable(self.qualified(name))
         )
 
     def read(self, name: str) -> DataFrame:
-        """The table with its partition column."""
+        """The table with its partition columns."""
         return self.spark.table(self.qualified(name))
 
     def rows(self, spec: TableSpec, name: str | None = None) -> DataFrame:
         """The table's declared columns only."""
         return self.read(name or spec.name).select(*spec.columns)
 
-    def partitions(self, name: str) -> list[int]:
-        """Month keys present in the catalog (metadata only, no scan)."""
+    def rows_before(self, spec: TableSpec, day: Day, name: str | None = None) -> DataFrame:
+        """The declared columns of rows in partitions before ``day``'s own partition.
+
+        Callers still filter the time column; the partition filter only lets the
+        scan skip later months or days, which a time filter alone cannot do.
+        """
+        d = as_date(day)
+        if spec.grain == "day":
+            keep = F.col(DAY_KEY) < F.lit(d.year * 10000 + d.month * 100 + d.day)
+        else:
+            keep = F.col(MONTH_KEY) <= F.lit(d.year * 100 + d.month)
+        return self.read(name or spec.name).where(keep).select(*spec.columns)
+
+    def partition_values(self, name: str) -> list[Partition]:
+        """Partition values present in the catalog (metadata only, no scan)."""
         out = []
         for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect():
-            key, _, value = row[0].partition("=")
-            if key == MONTH_KEY:
-                out.append(int(value))
+            out.append(tuple(int(kv.partition("=")[2]) for kv in row[0].split("/")))
         return sorted(out)
 
+    def partitions(self, name: str) -> list[int]:
+        """Month keys present in the catalog."""
+        return sorted({p[0] for p in self.partition_values(name)})
+
     def sql(self, statement: str, args: dict | None = None) -> DataFrame:
         """Run a caller's statement against the catalog, with named parameters."""
         return self.spark.sql(statement, args=args or {})
@@ -115,9 +169,9 @@ class Warehouse:
     def append(self, spec: TableSpec, rows: DataFrame, name: str | None = None) -> None:
         """Add rows without touching existing ones; duplicates are kept."""
         name = name or spec.name
-        clustered(with_month_key(rows.select(*spec.columns), spec), spec).write.insertInto(
-            self.qualified(name), overwrite=False
-        )
+        clustered(with_partition_keys(rows.select(*spec.columns), spec), spec).select(
+            *spec.columns, *spec.partition_cols
+        ).write.insertInto(self.qualified(name), overwrite=False)
 
     def stage(self, rows: DataFrame, label: str) -> str:
         """Materialise rows in a fresh managed staging table; returns its name."""
@@ -134,26 +188,26 @@ class Warehouse:
         spec: TableSpec,
         incoming: DataFrame,
         doomed: Column,
-        months: list[int],
+        parts: Sequence[Partition],
         label: str,
         name: str | None = None,
     ) -> None:
         """Replace the rows matching ``doomed`` with ``incoming``.
 
-        ``months`` must list every month key that either side can touch; it is
-        computed from the window bounds by the callers, never from the data.
+        ``parts`` must list every partition either side can touch; callers compute
+        it from the window bounds, never from the data.
         """
         name = name or spec.name
         staged = self.stage(incoming.select(*spec.columns), label)
         try:
             survivors = (
                 self.read(name)
-                .where(F.col(MONTH_KEY).isin(months))
+                .where(partition_predicate(spec, parts))
                 .where(~F.coalesce(doomed, F.lit(False)))
                 .select(*spec.columns)
             )
             new_rows = survivors.unionByName(self.spark.table(staged))
-            self._overwrite_months(spec, new_rows, months, name)
+            self._overwrite_partitions(spec, new_rows, parts, name)
         finally:
             self.drop_stage(staged)
 
@@ -162,11 +216,12 @@ class Warehouse:
     ) -> None:
         """Replace the closed window ``[first 00:00:00, last+1 00:00:00]`` of the time column."""
         name = name or spec.name
+        after_last = as_date(last_day) + dt.timedelta(days=1)
         self.replace_rows(
             spec,
             incoming,
             in_closed_window(F.col(spec.time_col), first_day, last_day),
-            month_keys_of_window(first_day, last_day),
+            partitions_of_days(spec, first_day, after_last),
             f"{name}_{day_suffix(first_day)}_{day_suffix(last_day)}",
             name,
         )
@@ -187,58 +242,78 @@ class Warehouse:
             spec,
             incoming,
             (col >= F.lit(lo.isoformat()).cast("date")) & (col <= F.lit(hi.isoformat()).cast("date")),
-            month_keys_of_days(lo, hi),
+            partitions_of_days(spec, lo, hi),
             f"{name}_{day_suffix(lo)}_{day_suffix(hi)}",
             name,
         )
 
-    def _overwrite_months(self, spec: TableSpec, new_rows: DataFrame, months: list[int], name: str) -> None:
+    def _overwrite_partitions(
+        self, spec: TableSpec, new_rows: DataFrame, parts: Sequence[Partition], name: str
+    ) -> None:
         target = self.qualified(name)
-        keyed = with_month_key(new_rows, spec)
-        # Months that will still hold rows: one pass over the time column only.
-        filled = {r[0] for r in keyed.select(MONTH_KEY).distinct().collect()}
+        keyed = with_partition_keys(new_rows, spec)
+        # Partitions that will still hold rows: one pass over the time column only.
+        filled = {tuple(r) for r in keyed.select(*spec.partition_cols).distinct().collect()}
         # Dynamic overwrite writes the new files aside and swaps in only the partitions
         # that received rows, after every task has finished; until then the survivors
         # it reads stay in place, so a retried task reads the same input again.
         (
             clustered(keyed, spec)
-            .select(*spec.columns, MONTH_KEY)
+            .select(*spec.columns, *spec.partition_cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH_KEY)
+            .partitionBy(*spec.partition_cols)
             .parquet(self.path(name))
         )
-        self.spark.sql(f"ALTER TABLE {target} RECOVER PARTITIONS")
+        if filled:
+            adds = " ".join(f"PARTITION ({_spec_sql(spec, p)})" for p in sorted(filled))
+            self.spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {adds}")
         self.spark.sql(f"REFRESH TABLE {target}")
-        # A partition that received no rows keeps its old files under dynamic
-        # overwrite; a static overwrite of that one partition with nothing clears it.
-        present = set(self.partitions(name))
-        emptied = sorted(mk for mk in months if mk in present and mk not in filled)
+        present = set(self.partition_values(name))
+        emptied = sorted(p for p in set(parts) if p in present and p not in filled)
         if emptied:
-            empty_view = f"_empty_{name}_{new_run_id()}"
-            self.spark.createDataFrame([], spec.schema).createOrReplaceTempView(empty_view)
-            cols = ", ".join(f"`{c}`" for c in spec.columns)
-            try:
-                for mk in emptied:
-                    self.spark.sql(
-                        f"INSERT OVERWRITE TABLE {target} PARTITION (`{MONTH_KEY}` = {mk}) "
-                        f"SELECT {cols} FROM {empty_view}"
-                    )
-                    self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION (`{MONTH_KEY}` = {mk})")
-            finally:
-                self.spark.catalog.dropTempView(empty_view)
+            self._clear(spec, target, emptied)
+            if spec.grain == "day":
+                left = {p[0] for p in self.partition_values(name)}
+                months = sorted({p[0] for p in emptied} - left)
+                self._clear(spec, target, [(m,) for m in months], drop=False)
             self.spark.sql(f"REFRESH TABLE {target}")
 
+    def _clear(self, spec: TableSpec, target: str, parts: Sequence[Partition], drop: bool = True) -> None:
+        """Remove partitions: a static overwrite with no rows deletes their files."""
+        if not parts:
+            return
+        empty_view = f"_empty_{new_run_id()}"
+        self.spark.createDataFrame([], spec.schema).createOrReplaceTempView(empty_view)
+        mode_key = "spark.sql.sources.partitionOverwriteMode"
+        mode = self.spark.conf.get(mode_key)
+        self.spark.conf.set(mode_key, "static")
+        try:
+            for part in parts:
+                # Columns after the given values stay dynamic; no rows arrive for them.
+                rest = spec.partition_cols[len(part):]
+                clause = ", ".join([_spec_sql(spec, part)] + [f"`{c}`" for c in rest])
+                cols = ", ".join([f"`{c}`" for c in spec.columns] + [f"CAST(NULL AS INT) AS `{c}`" for c in rest])
+                self.spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({clause}) SELECT {cols} FROM {empty_view}")
+                if drop:
+                    self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({_spec_sql(spec, part)})")
+        finally:
+            self.spark.conf.set(mode_key, mode)
+            self.spark.catalog.dropTempView(empty_view)
+
 
-def with_month_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.withColumn(MONTH_KEY, month_key(F.col(spec.time_col)))
+def with_partition_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    out = rows.withColumn(MONTH_KEY, month_key(F.col(spec.time_col)))
+    if spec.grain == "day":
+        out = out.withColumn(DAY_KEY, day_key(F.col(spec.time_col)))
+    return out
 
 
 def clustered(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Range-partition on (month, sort keys) and sort inside each task.
+    """Range-partition on (partition keys, sort keys) and sort inside each task.
 
-    Range partitioning spreads a heavy month over many tasks instead of sending it
-    to one, and each written file holds a contiguous, sorted key range.
+    Range partitioning spreads a heavy month or day over many tasks instead of
+    sending it to one, and each written file holds a contiguous, sorted key range.
     """
-    keys = [MONTH_KEY, *spec.sort_keys]
+    keys = [*spec.partition_cols, *spec.sort_keys]
     return rows.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
