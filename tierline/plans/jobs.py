@@ -136,7 +136,7 @@ def daily_refresh(warehouse: Warehouse, source, store, day: Day, run_time: dt.da
     load_users_day(warehouse, source, day)
     load_sales_day(warehouse, source, day)
     write_snapshot(warehouse, day, run_time)
-    publish(warehouse.read(HISTORY_SPEC.name), day, store)
+    publish(warehouse.rows_on_days(HISTORY_SPEC, day, day), day, store)
 
 
 def replay(warehouse: Warehouse, source, store, first_day: Day, last_day: Day, run_time: dt.datetime) -> None:

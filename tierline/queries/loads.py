@@ -164,7 +164,7 @@ WHERE NOT (created_at BETWEEN TIMESTAMP '2025-02-27 00:00:00' AND TIMESTAMP '202
 def month_partitioned_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse sales stored by calendar month, clustered by id; read back with its key."""
     wh = Workspace(spark, folder, "month_partitioned_sales").warehouse("sales")
-    return wh.read(SALES_SPEC.name).select(*SALES_SPEC.columns, MONTH_KEY)
+    return wh.scan(SALES_SPEC).select(*SALES_SPEC.columns, MONTH_KEY)
 
 
 MONTH_PARTITIONED_SALES_SQL = """

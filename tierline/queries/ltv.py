@@ -24,11 +24,7 @@ RUN_TIME = dt.datetime(2025, 10, 8, 7, 0, 0)
 
 
 def _history_days(wh, first: dt.date, last: dt.date) -> DataFrame:
-    return (
-        wh.rows(HISTORY_SPEC)
-        .where(F.col("execution_day").between(date_lit(first), date_lit(last)))
-        .select(*SNAPSHOT_COLUMNS)
-    )
+    return wh.rows_on_days(HISTORY_SPEC, first, last).select(*SNAPSHOT_COLUMNS)
 
 
 def ltv_snapshot(spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DAY) -> DataFrame:

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierline.functions.timeops import (
     Day,
@@ -133,9 +134,19 @@ class Warehouse:
         """The table with its partition columns."""
         return self.spark.table(self.qualified(name))
 
+    def scan(self, spec: TableSpec, name: str | None = None) -> DataFrame:
+        """The table's folder read directly, partition columns included.
+
+        For wide scans: listing the folder once is cheaper than listing each
+        catalog partition on its own. Partition filters still prune directories.
+        """
+        path = self.path(name or spec.name)
+        schema = T.StructType(spec.schema.fields + [T.StructField(c, T.IntegerType()) for c in spec.partition_cols])
+        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+
     def rows(self, spec: TableSpec, name: str | None = None) -> DataFrame:
         """The table's declared columns only."""
-        return self.read(name or spec.name).select(*spec.columns)
+        return self.scan(spec, name).select(*spec.columns)
 
     def rows_before(self, spec: TableSpec, day: Day, name: str | None = None) -> DataFrame:
         """The declared columns of rows in partitions before ``day``'s own partition.
@@ -148,7 +159,19 @@ class Warehouse:
             keep = F.col(DAY_KEY) < F.lit(d.year * 10000 + d.month * 100 + d.day)
         else:
             keep = F.col(MONTH_KEY) <= F.lit(d.year * 100 + d.month)
-        return self.read(name or spec.name).where(keep).select(*spec.columns)
+        return self.scan(spec, name).where(keep).select(*spec.columns)
+
+    def rows_on_days(self, spec: TableSpec, first_day: Day, last_day: Day, name: str | None = None) -> DataFrame:
+        """Rows whose time column falls on the days ``first_day .. last_day``, read from those partitions only."""
+        lo, hi = as_date(first_day), as_date(last_day)
+        col = F.col(spec.time_col)
+        in_days = (F.to_date(col) >= F.lit(lo.isoformat()).cast("date")) & (F.to_date(col) <= F.lit(hi.isoformat()).cast("date"))
+        return (
+            self.scan(spec, name)
+            .where(partition_predicate(spec, partitions_of_days(spec, lo, hi)))
+            .where(in_days)
+            .select(*spec.columns)
+        )
 
     def partition_values(self, name: str) -> list[Partition]:
         """Partition values present in the catalog (metadata only, no scan)."""
