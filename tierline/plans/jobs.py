@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.timeops import Day, as_date, date_lit, days_in, raw_in_closed_window
-from tierline.operators.history import day_content, key_check
+from tierline.operators.history import day_content, keep_latest, key_check
 from tierline.operators.ltv import history as ltv_history
 from tierline.operators.ltv import snapshot
 from tierline.schemas import HISTORY_SPEC, SALES_SPEC, SERVING, USERS_SPEC, TableSpec, conform
@@ -95,6 +95,16 @@ def write_history(
     warehouse.replace_days(HISTORY_SPEC, rows, first_day, last_day)
 
 
+def compact_history(warehouse: Warehouse, first_day: Day, last_day: Day) -> None:
+    """Rewrite history days ``first_day .. last_day`` keeping the latest copy per user and day.
+
+    Reruns that append leave older copies behind; readers skip them, but every scan
+    still pays for them. The latest rows are staged before the days are rewritten.
+    """
+    rows = warehouse.rows_on_days(HISTORY_SPEC, first_day, last_day)
+    warehouse.replace_days(HISTORY_SPEC, keep_latest(rows), first_day, last_day)
+
+
 def repair_day(warehouse: Warehouse, source, day: Day, last_day: Day, run_time: dt.datetime) -> None:
     """Reload day ``X`` from the source, then rebuild history days ``X+1 .. last_day``."""
     x = as_date(day)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tierline.operators import audits
 from tierline.operators import history as hist
+from tierline.plans import jobs
 from tierline.plans.workspace import Workspace
-from tierline.schemas import HISTORY, SERVING
+from tierline.schemas import HISTORY, HISTORY_SPEC, SERVING
 
 CHECK_DAY = dt.date(2025, 10, 2)
 COUNT_RANGE = (dt.date(2025, 9, 20), dt.date(2025, 10, 8))
+COMPACT_RANGE = (dt.date(2025, 9, 24), dt.date(2025, 10, 3))
 
 _LATEST = """latest AS (SELECT * FROM ltv_history
   QUALIFY row_number() OVER (PARTITION BY user_id, execution_day ORDER BY inserted_at DESC) = 1)"""
@@ -34,6 +36,25 @@ SELECT user_id, execution_day, ltv, user_class, inserted_at FROM latest
 """
 
 
+def compact_history(
+    spark: SparkSession, folder: str, first_day: dt.date = COMPACT_RANGE[0], last_day: dt.date = COMPACT_RANGE[1]
+) -> DataFrame:
+    """The history after rewriting the days of the range with only their latest copies."""
+    wh = Workspace(spark, folder, "compact_history").warehouse("history")
+    jobs.compact_history(wh, first_day, last_day)
+    return wh.rows(HISTORY_SPEC)
+
+
+COMPACT_HISTORY_SQL = f"""
+WITH {_LATEST}
+SELECT user_id, execution_day, ltv, user_class, inserted_at FROM ltv_history
+WHERE execution_day NOT BETWEEN DATE '2025-09-24' AND DATE '2025-10-03'
+UNION ALL
+SELECT user_id, execution_day, ltv, user_class, inserted_at FROM latest
+WHERE execution_day BETWEEN DATE '2025-09-24' AND DATE '2025-10-03'
+"""
+
+
 def history_day_counts(
     spark: SparkSession, folder: str, first_day: dt.date = COUNT_RANGE[0], last_day: dt.date = COUNT_RANGE[1]
 ) -> DataFrame:
