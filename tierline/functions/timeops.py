@@ -8,7 +8,6 @@ micro-second arithmetic, never a round trip through zoned timestamps.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -134,16 +133,6 @@ def days_in(first_day: Day, last_day: Day) -> list[dt.date]:
     return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
 
 
-def calendar(spark, first_day: Day, last_day: Day, name: str = "day"):
-    """One row per day of the range, generated on the executors."""
-    lo, hi = as_date(first_day), as_date(last_day)
-    if hi < lo:
-        raise ValueError(f"empty day range {lo} .. {hi}")
-    return spark.range((hi - lo).days + 1).select(
-        F.date_add(date_lit(lo), F.col("id").cast("int")).alias(name)
-    )
-
-
 def window_days(ts: Column) -> Column:
     """Days whose closed window holds a time already cut to whole seconds.
 
@@ -153,11 +142,3 @@ def window_days(ts: Column) -> Column:
     d = F.to_date(ts)
     at_midnight = ts == d.cast("timestamp_ntz")
     return F.when(at_midnight, F.array(F.date_sub(d, 1), d)).otherwise(F.array(d))
-
-
-def all_of(predicates: Iterable[Column]) -> Column:
-    """Conjunction of several predicates."""
-    out = None
-    for p in predicates:
-        out = p if out is None else out & p
-    return F.lit(True) if out is None else out

@@ -113,8 +113,10 @@ def tier_transitions(history: DataFrame) -> DataFrame:
     when it lies on that global previous day. The day-to-previous-day map has one
     row per history day and is broadcast.
     """
-    content = keep_latest(history)
-    days = content.select("execution_day").distinct()
+    # One shuffle by user serves both windows: the latest-copy window's clustering
+    # (user, day) and the per-user lag are both satisfied by hashing on the user.
+    content = keep_latest(history.repartition("user_id"))
+    days = history.select("execution_day").distinct()
     previous_day = days.withColumn(
         "_global_prev", F.lag("execution_day").over(Window.orderBy("execution_day"))
     )

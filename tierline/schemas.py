@@ -48,8 +48,6 @@ HISTORY = T.StructType(
     ]
 )
 
-SNAPSHOT = T.StructType([f for f in HISTORY.fields if f.name != "inserted_at"])
-
 SERVING = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
