@@ -144,3 +144,30 @@ def test_survivor_read_prunes_partitions(spark, scratch):
     df = wh.read("sales").where(F.col("month_key").isin([202402]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month_key" in plan and "202402" in plan
+
+
+def test_disjoint_day_loads_commute(spark, scratch):
+    # Made-up sales around two non-adjacent days, some at midnight.
+    times = [dt.datetime(2024, 4, 1) + dt.timedelta(hours=5 * i) for i in range(0, 30)]
+    rows = [(i, i % 4, t, 2, 10 * i) for i, t in enumerate(times, start=1)]
+    start = [(900, 1, dt.datetime(2024, 4, 2, 6, 0, 0), 1, 1), (901, 2, dt.datetime(2024, 4, 4, 6, 0, 0), 1, 1)]
+    results = []
+    for order in (("2024-04-02", "2024-04-04"), ("2024-04-04", "2024-04-02")):
+        tag = order[0].replace("-", "")
+        wh = Warehouse(spark, f"{scratch}/{tag}", namespace=f"ods_c{tag}", staging=f"stg_c{tag}")
+        wh.create(SALES_SPEC, spark.createDataFrame(start, SALES))
+        for day in order:
+            jobs.load_sales_day(wh, FrameSource(spark, rows), day)
+        results.append(bag(wh.rows(SALES_SPEC).collect()))
+    assert results[0] == results[1]
+    assert len(results[0]) > len(start)
+
+
+def test_warehouse_sql_runs_over_the_catalog(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh", namespace="ods_sql", staging="stg_sql")
+    wh.create(SALES_SPEC, spark.createDataFrame(_sales_rows(SALES_ROWS), SALES))
+    out = wh.sql(
+        f"SELECT count(*) AS n, sum(amount) AS total FROM {wh.qualified('sales')} WHERE user_id = :buyer",
+        {"buyer": 1},
+    ).first()
+    assert (out["n"], out["total"]) == (3, 999_999 + 1 + 4_000_000)
