@@ -67,3 +67,15 @@ def test_scans_read_only_the_columns_they_use(spark):
 def test_tier_transitions_shuffle_the_history_once(spark):
     plan = _plan(history.tier_transitions(spark, folder("sf0.01")))
     assert plan.count("hashpartitioning(user_id") == 1
+
+
+def test_reconciliation_and_coverage_filter_time_at_the_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        for plan in (
+            _plan(audits.load_reconciliation(spark, folder("sf0.01"))),
+            _plan(audits.check_load_coverage(spark, folder("sf0.01"))),
+        ):
+            assert "GreaterThanOrEqual(created_at," in plan
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")

@@ -6,6 +6,7 @@ Jobs that must stop on a finding count the (small) result and raise.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 
 from tierline.functions.timeops import (
     Day,
+    as_date,
     cut_to_second,
     date_lit,
     has_fraction,
+    midnight,
     month_key,
+    raw_in_closed_window,
     seconds_between,
     window_days,
 )
@@ -184,7 +188,7 @@ def load_coverage(
         for side, rows in (("source_rows", source), ("target_rows", target)):
             cut = cut_to_second(F.col("created_at"))
             parts.append(
-                rows.where(F.col("created_at").isNotNull())
+                rows.where(raw_in_closed_window(F.col("created_at"), first_day, last_day))
                 .select(F.explode(window_days(cut)).alias("day"))
                 .where(F.col("day").between(lo, hi))
                 .groupBy("day")
@@ -213,6 +217,17 @@ def load_coverage(
     )
 
 
+def dated_between(rows: DataFrame, column: str, first_day: Day, last_day: Day) -> DataFrame:
+    """Rows whose time falls on the days ``first_day .. last_day``.
+
+    Written as a comparison of the column with whole-second bounds, so the same
+    rows qualify before and after a cut to whole seconds, and the filter reaches
+    the scan (Parquet or JDBC) when applied to the raw source column.
+    """
+    upper = midnight(as_date(last_day) + dt.timedelta(days=1))
+    return rows.where((F.col(column) >= midnight(first_day)) & (F.col(column) < upper))
+
+
 def bag_difference(
     source: DataFrame, warehouse: DataFrame, columns: Sequence[str], day_col: str, first_day: Day, last_day: Day
 ) -> DataFrame:
@@ -226,7 +241,8 @@ def bag_difference(
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return (
-            rows.withColumn("day", F.to_date(day_col))
+            dated_between(rows, day_col, first_day, last_day)
+            .withColumn("day", F.to_date(day_col))
             .where(F.col("day").between(lo, hi))
             .select("day", *columns, F.lit(sign).alias("_sign"))
         )
@@ -259,7 +275,7 @@ def source_users_as_loaded(users: DataFrame) -> DataFrame:
 def load_reconciliation(source_sales: DataFrame, warehouse_sales: DataFrame, first_day: Day, last_day: Day) -> DataFrame:
     """Sales rows that differ between source and warehouse, day by day."""
     return bag_difference(
-        source_sales_as_loaded(source_sales),
+        source_sales_as_loaded(dated_between(source_sales, "created_at", first_day, last_day)),
         warehouse_sales.select(*SALES_SPEC.columns),
         SALES_SPEC.columns,
         "created_at",
@@ -271,7 +287,7 @@ def load_reconciliation(source_sales: DataFrame, warehouse_sales: DataFrame, fir
 def user_reconciliation(source_users: DataFrame, warehouse_users: DataFrame, first_day: Day, last_day: Day) -> DataFrame:
     """User rows that differ between source and warehouse, per registration day."""
     return bag_difference(
-        source_users_as_loaded(source_users),
+        source_users_as_loaded(dated_between(source_users, "created_at", first_day, last_day)),
         warehouse_users.select(*USERS_SPEC.columns),
         USERS_SPEC.columns,
         "created_at",
