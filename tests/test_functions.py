@@ -116,3 +116,28 @@ def test_discount_matches_labels_exactly(spark):
     df = spark.createDataFrame([("SS",), ("ss",), ("D",), (None,)], "c string").select("c", discount(F.col("c")).alias("p"))
     got = {r["c"]: r["p"] for r in df.collect()}
     assert got == {"SS": 30, "ss": None, "D": None, None: None}
+
+
+def test_window_predicates_agree_on_random_times(spark):
+    import random
+
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 2, 27)
+    values = []
+    for _ in range(3000):
+        t = base + dt.timedelta(seconds=rnd.randrange(0, 5 * 86400), microseconds=rnd.choice([0, 0, 1, 500_000, 999_999]))
+        if rnd.random() < 0.2:
+            t = t.replace(hour=0, minute=0, second=0)
+        values.append((t,))
+    df = spark.createDataFrame(values, "t timestamp_ntz")
+    for first, last in (("2024-02-28", "2024-02-28"), ("2024-02-28", "2024-03-01"), ("2024-03-02", "2024-03-02")):
+        got = df.select(
+            raw_in_closed_window(F.col("t"), first, last).alias("raw"),
+            in_closed_window(cut_to_second(F.col("t")), first, last).alias("cut"),
+            "t",
+        ).collect()
+        lo = dt.datetime.fromisoformat(first)
+        hi = dt.datetime.fromisoformat(last) + dt.timedelta(days=1)
+        for r in got:
+            expected = lo <= r["t"].replace(microsecond=0) <= hi
+            assert r["raw"] == r["cut"] == expected
