@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 from conftest import bag, d
@@ -22,7 +23,8 @@ RUN_2 = dt.datetime(2024, 2, 3, 7, 0, 0)
 
 @pytest.fixture()
 def estate(spark, scratch):
-    wh = Warehouse(spark, f"{scratch}/wh", namespace="ods_pub", staging="stg_pub")
+    tag = uuid.uuid4().hex[:8]
+    wh = Warehouse(spark, f"{scratch}/wh", namespace=f"ods_pub_{tag}", staging=f"stg_pub_{tag}")
     wh.create(USERS_SPEC, users_df(spark))
     wh.create(SALES_SPEC, sales_df(spark))
     wh.create(HISTORY_SPEC, spark.createDataFrame([], HISTORY))

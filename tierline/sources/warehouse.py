@@ -118,12 +118,15 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
     def create(self, spec: TableSpec, rows: DataFrame, name: str | None = None) -> None:
-        """Create (or replace) a table holding ``rows``, partitioned and clustered."""
+        """Create a new table holding ``rows``, partitioned and clustered.
+
+        Fails if the table or its folder already exists; existing data is never
+        replaced by a create.
+        """
         name = name or spec.name
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         (
             clustered(with_partition_keys(rows.select(*spec.columns), spec), spec)
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .format("parquet")
             .partitionBy(*spec.partition_cols)
             .option("path", self.path(name))
