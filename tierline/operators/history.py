@@ -146,6 +146,21 @@ def tier_transitions(history: DataFrame) -> DataFrame:
     )
 
 
+def tier_migration(history: DataFrame, from_day: Day, to_day: Day) -> DataFrame:
+    """Users per (class on ``from_day``, class on ``to_day``); a day a user is absent from gives null.
+
+    Both days' current rows are pivoted per user in one aggregation, so no join is
+    needed; the result has at most (classes + 1)^2 rows.
+    """
+    a, b = date_lit(from_day), date_lit(to_day)
+    content = keep_latest(history.where(F.col("execution_day").isin(a, b)))
+    per_user = content.groupBy("user_id").agg(
+        F.max(F.when(F.col("execution_day") == a, F.col("user_class"))).alias("from_class"),
+        F.max(F.when(F.col("execution_day") == b, F.col("user_class"))).alias("to_class"),
+    )
+    return per_user.groupBy("from_class", "to_class").agg(F.count(F.lit(1)).alias("users"))
+
+
 PERCENTILES = (0.5, 0.9, 0.95, 0.99)
 
 

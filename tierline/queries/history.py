@@ -16,6 +16,7 @@ from tierline.schemas import HISTORY, HISTORY_SPEC, SERVING
 CHECK_DAY = dt.date(2025, 10, 2)
 COUNT_RANGE = (dt.date(2025, 9, 20), dt.date(2025, 10, 8))
 COMPACT_RANGE = (dt.date(2025, 9, 24), dt.date(2025, 10, 3))
+MIGRATION_DAYS = (dt.date(2025, 9, 23), dt.date(2025, 10, 6))
 
 _LATEST = """latest AS (SELECT * FROM ltv_history
   QUALIFY row_number() OVER (PARTITION BY user_id, execution_day ORDER BY inserted_at DESC) = 1)"""
@@ -138,6 +139,23 @@ FROM pairs WHERE from_class <> to_class
 """
 
 
+def tier_migration_matrix(
+    spark: SparkSession, folder: str, from_day: dt.date = MIGRATION_DAYS[0], to_day: dt.date = MIGRATION_DAYS[1]
+) -> DataFrame:
+    """How many users moved from each class on one history day to each class on another."""
+    return hist.tier_migration(_history(spark, folder, "tier_migration_matrix"), from_day, to_day)
+
+
+TIER_MIGRATION_MATRIX_SQL = f"""
+WITH {_LATEST},
+a AS (SELECT user_id, user_class FROM latest WHERE execution_day = DATE '2025-09-23'),
+b AS (SELECT user_id, user_class FROM latest WHERE execution_day = DATE '2025-10-06')
+SELECT a.user_class AS from_class, b.user_class AS to_class, count(*) AS users
+FROM a FULL OUTER JOIN b ON a.user_id = b.user_id
+GROUP BY 1, 2
+"""
+
+
 def approx_ltv_quantiles(spark: SparkSession, folder: str, day: dt.date = CHECK_DAY) -> DataFrame:
     """Approximate LTV percentiles of a history day and the exact share of class SS."""
     return hist.ltv_quantiles(_history(spark, folder, "approx_ltv_quantiles"), day)
