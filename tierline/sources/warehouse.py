@@ -340,6 +340,10 @@ def clustered(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Range partitioning spreads a heavy month or day over many tasks instead of
     sending it to one, and each written file holds a contiguous, sorted key range.
+    The task count is fixed at ``spark.sql.shuffle.partitions`` so that run-time
+    coalescing cannot fold the write into a few tasks; size that setting to the
+    data written.
     """
     keys = [*spec.partition_cols, *spec.sort_keys]
-    return rows.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(tasks, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
