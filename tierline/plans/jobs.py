@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.timeops import Day, as_date, date_lit, days_in, raw_in_closed_window
@@ -124,14 +124,29 @@ def publication_rows(history: DataFrame, day: Day) -> DataFrame:
 
 
 def check_publishable(history: DataFrame, day: Day) -> None:
-    """Raise unless day ``D`` has rows and resolves to one row per non-null user id."""
+    """Raise unless day ``D`` has rows and resolves to one row per non-null user id.
+
+    Both checks come from one job: per user, the distinct ``(ltv, user_class)``
+    among the rows with the greatest ``inserted_at``; then one summary row. The
+    offending ids are looked up only when the check fails.
+    """
     rows = history.where(F.col("execution_day") == date_lit(day))
-    if rows.limit(1).count() == 0:
+    latest = F.col("inserted_at") == F.max("inserted_at").over(Window.partitionBy("user_id"))
+    per_user = (
+        rows.withColumn("_top", latest)
+        .groupBy("user_id")
+        .agg(F.count_distinct(F.when(F.col("_top"), F.struct("ltv", "user_class"))).alias("_versions"))
+    )
+    bad = F.col("user_id").isNull() | (F.col("_versions") != 1)
+    summary = per_user.agg(
+        F.count(F.lit(1)).alias("users"), F.sum(F.when(bad, 1).otherwise(0)).alias("bad")
+    ).first()
+    if summary["users"] == 0:
         raise EmptySnapshotError(f"no history rows for {as_date(day)}")
-    broken = key_check(history, day).where(F.col("user_id").isNull() | ~F.col("resolvable"))
-    bad = broken.limit(5).collect()
-    if bad:
-        raise DuplicateKeyError(f"user ids not publishable for {as_date(day)}: {[r['user_id'] for r in bad]}")
+    if summary["bad"]:
+        broken = key_check(history, day).where(F.col("user_id").isNull() | ~F.col("resolvable"))
+        ids = [r["user_id"] for r in broken.limit(5).collect()]
+        raise DuplicateKeyError(f"user ids not publishable for {as_date(day)}: {ids}")
 
 
 def publish(history: DataFrame, day: Day, store) -> None:
