@@ -86,8 +86,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return SnapshotStore(spark, args.serving)
 
     if args.command == "load":
-        rows = source.users() if args.table == "users" else source.sales()
-        jobs.load_window(warehouse, rows, SPECS[args.table], args.first, args.last or args.first)
+        last = args.last or args.first
+        rows = jobs.source_rows(source, args.table, args.first, last)
+        jobs.load_window(warehouse, rows, SPECS[args.table], args.first, last)
     elif args.command == "snapshot":
         jobs.write_snapshot(warehouse, args.day, run_time, registered_only=args.registered_only)
     elif args.command == "history":

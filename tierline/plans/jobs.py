@@ -32,33 +32,44 @@ class DuplicateKeyError(PublicationError):
 
 
 # -- loads ----------------------------------------------------------------------------
-def extract_window(source_rows: DataFrame, spec: TableSpec, first_day: Day, last_day: Day) -> DataFrame:
+def extract_window(rows: DataFrame, spec: TableSpec, first_day: Day, last_day: Day) -> DataFrame:
     """Source rows whose time, cut to whole seconds, lies in the closed window.
 
     The window predicate runs on the raw column and reaches the source scan; the
     rows are then conformed to the stored form (whole seconds, defaults for nulls).
     """
     in_window = raw_in_closed_window(F.col(spec.time_col), first_day, last_day)
-    return conform(source_rows.where(in_window), spec)
+    return conform(rows.where(in_window), spec)
 
 
 def load_window(
-    warehouse: Warehouse, source_rows: DataFrame, spec: TableSpec, first_day: Day, last_day: Day
+    warehouse: Warehouse, rows: DataFrame, spec: TableSpec, first_day: Day, last_day: Day
 ) -> None:
     """Replace the closed window ``[first 00:00:00, last+1 00:00:00]`` with the source's rows.
 
     One call over a range equals the daily loads of its days in order: adjacent
     windows share only their midnight, which each stores once.
     """
-    warehouse.replace_window(spec, extract_window(source_rows, spec, first_day, last_day), first_day, last_day)
+    warehouse.replace_window(spec, extract_window(rows, spec, first_day, last_day), first_day, last_day)
+
+
+def source_rows(source, table: str, first_day: Day, last_day: Day) -> DataFrame:
+    """The source's ``users`` or ``sales`` for a window load.
+
+    A source that can read a window itself (``users_window``/``sales_window``, as a
+    JDBC source does with parallel time slices) is asked for just the window;
+    otherwise the whole table is returned and the window filter is pushed to its scan.
+    """
+    windowed = getattr(source, f"{table}_window", None)
+    return windowed(first_day, last_day) if windowed else getattr(source, table)()
 
 
 def load_users_day(warehouse: Warehouse, source, day: Day) -> None:
-    load_window(warehouse, source.users(), USERS_SPEC, day, day)
+    load_window(warehouse, source_rows(source, "users", day, day), USERS_SPEC, day, day)
 
 
 def load_sales_day(warehouse: Warehouse, source, day: Day) -> None:
-    load_window(warehouse, source.sales(), SALES_SPEC, day, day)
+    load_window(warehouse, source_rows(source, "sales", day, day), SALES_SPEC, day, day)
 
 
 # -- LTV history ---------------------------------------------------------------------------

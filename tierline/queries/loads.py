@@ -112,7 +112,7 @@ def backfill_users(
     """The warehouse users table after loading every day of the range in one run."""
     ws = Workspace(spark, folder, "backfill_users")
     wh = ws.warehouse("users")
-    jobs.load_window(wh, ws.source.users(), USERS_SPEC, first_day, last_day)
+    jobs.load_window(wh, jobs.source_rows(ws.source, "users", first_day, last_day), USERS_SPEC, first_day, last_day)
     return wh.rows(USERS_SPEC)
 
 
@@ -132,7 +132,7 @@ def backfill_sales(
     """The warehouse sales table after loading every day of the range in one run."""
     ws = Workspace(spark, folder, "backfill_sales")
     wh = ws.warehouse("sales")
-    jobs.load_window(wh, ws.source.sales(), SALES_SPEC, first_day, last_day)
+    jobs.load_window(wh, jobs.source_rows(ws.source, "sales", first_day, last_day), SALES_SPEC, first_day, last_day)
     return wh.rows(SALES_SPEC)
 
 

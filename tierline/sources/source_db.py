@@ -8,9 +8,12 @@ predicate reaches the source: Parquet ``PushedFilters`` or a JDBC ``WHERE`` clau
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tierline.functions.timeops import as_date
 from tierline.schemas import SALES, USERS, declared
 from tierline.sources.files import TableFolder
 
@@ -82,6 +85,28 @@ class JdbcSource:
     def _read(self, table: str, schema: T.StructType) -> DataFrame:
         return declared(self.spark.read.format("jdbc").options(**self.read_options(table, schema)).load(), schema)
 
+    def window_read(self, table: str, schema: T.StructType, first_day, last_day, slices: int = 24) -> DataFrame:
+        """Rows of the closed window ``[first 00:00:00, last+1 00:00:00]``, read in time slices.
+
+        Each slice is its own query on ``created_at`` (one executor task each), so
+        a day is fetched in parallel over the time index instead of scanning id
+        ranges that mostly fall outside the window. The window is the raw-time form
+        of the cut-to-seconds window: ``created_at < last+1 00:00:01``.
+        """
+        options = {k: v for k, v in self.read_options(table, schema).items() if k not in ("url", "dbtable")}
+        for key in ("partitionColumn", "lowerBound", "upperBound", "numPartitions"):
+            options.pop(key, None)
+        rows = self.spark.read.options(**options).jdbc(
+            self.url, table, predicates=window_predicates("created_at", first_day, last_day, slices)
+        )
+        return declared(rows, schema)
+
+    def users_window(self, first_day, last_day, slices: int = 24) -> DataFrame:
+        return self.window_read(self.users_table, USERS, first_day, last_day, slices)
+
+    def sales_window(self, first_day, last_day, slices: int = 24) -> DataFrame:
+        return self.window_read(self.sales_table, SALES, first_day, last_day, slices)
+
     def users(self) -> DataFrame:
         return self._read(self.users_table, USERS)
 
@@ -89,6 +114,22 @@ class JdbcSource:
         return self._read(self.sales_table, SALES)
 
 
+def window_predicates(column: str, first_day, last_day, slices: int) -> list[str]:
+    """``WHERE`` clauses that split the raw closed window into ``slices`` equal time slices.
+
+    Together they cover ``[first 00:00:00, last+1 00:00:01)`` exactly once.
+    """
+    lo = dt.datetime.combine(as_date(first_day), dt.time())
+    hi = dt.datetime.combine(as_date(last_day) + dt.timedelta(days=1), dt.time()) + dt.timedelta(seconds=1)
+    step = (hi - lo) / slices
+    bounds = [lo + step * i for i in range(slices)] + [hi]
+    fmt = "%Y-%m-%d %H:%M:%S.%f"
+    return [
+        f"{column} >= TIMESTAMP '{a.strftime(fmt)}' AND {column} < TIMESTAMP '{b.strftime(fmt)}'"
+        for a, b in zip(bounds[:-1], bounds[1:])
+    ]
+
+
 def jdbc_bulk_append(rows: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 100_000) -> None:
     """Append rows to a database table in batches, creating the table if absent."""
     rows.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=dict(properties or {}))
