@@ -7,6 +7,11 @@ holding a third of all rows is split across tasks), each task numbers its own
 sorted rows, and a table with one row per task turns the local numbers into global
 ones. That table is bounded by the partition count and is broadcast.
 
+The per-task numbers and the per-task sizes must come from the same partitions.
+Two separately planned range exchanges may sample different bounds, so the
+numbered rows are materialised once with ``checkpoint()`` (in the cluster's
+checkpoint folder) and both the sizes and the final ids are read from that copy.
+
 Random draws are hashes of ``(seed, purpose, key)``, so the same seed gives the
 same rows whatever the partitioning or the number of executors.
 """
@@ -24,8 +29,7 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the
 
 
 def _partition_count(rows: DataFrame) -> int:
-    # A fixed count: both uses of the range exchange must see the same partitions,
-    # so it must not be coalesced at run time.
+    # A fixed count, so that run-time coalescing never merges the numbered tasks.
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -36,8 +40,10 @@ def dense_ids(rows: DataFrame, order: Sequence[Column], name: str = "new_id", pa
     """
     ranged = rows.repartitionByRange(partitions or _partition_count(rows), *order)
     local = ranged.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
-    local = local.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)).withColumn(
-        "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _POSITION_BITS)
+    local = (
+        local.withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
+        .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _POSITION_BITS))
+        .checkpoint(eager=True)
     )
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
@@ -59,8 +65,10 @@ def running_offsets(
     The weighted twin of :func:`dense_ids`: a running sum inside each range
     partition plus the broadcast per-partition totals.
     """
-    ranged = rows.repartitionByRange(partitions or _partition_count(rows), *order).withColumn(
-        "_part", F.spark_partition_id()
+    ranged = (
+        rows.repartitionByRange(partitions or _partition_count(rows), *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     w = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(weight).over(w) - F.col(weight))
