@@ -103,3 +103,12 @@ def test_stream_reads_declared_schema(spark, scratch):
     src = f"{scratch}/src"
     _write(spark, src, "src_sales.parquet", FIRST)
     assert streams.sales_stream(spark, src).schema == SALES
+
+
+def test_empty_stream_reads_as_empty(spark, scratch):
+    src = f"{scratch}/src"
+    _write(spark, src, "src_sales.parquet", [(1, None, None, None, None)])
+    streams.running_ltv(streams.sales_stream(spark, src), f"{scratch}/ltv", f"{scratch}/ck_ltv")
+    assert streams.read_running_ltv(spark, f"{scratch}/ltv").count() == 0
+    streams.daily_sales(streams.sales_stream(spark, src), f"{scratch}/daily", f"{scratch}/ck_daily")
+    assert streams.read_daily_sales(spark, f"{scratch}/daily").count() == 0

@@ -86,9 +86,13 @@ def _run_changelog(aggregated: DataFrame, path: str, checkpoint: str) -> None:
     _run(aggregated.writeStream.outputMode("update").foreachBatch(_write_changes(path)), checkpoint)
 
 
-def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row per key of a changelog."""
-    return keep_latest(spark.read.parquet(path), keys, BATCH_ID).drop(BATCH_ID)
+RUNNING_LTV_CHANGES = "user_id bigint, sales bigint, ltv bigint, batch_id bigint"
+DAILY_SALES_CHANGES = "day date, user_id bigint, sales bigint, amount bigint, batch_id bigint"
+
+
+def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The latest row per key of a changelog (empty, not an error, before any rows arrive)."""
+    return keep_latest(spark.read.schema(schema).parquet(path), keys, BATCH_ID).drop(BATCH_ID)
 
 
 def running_ltv(stream: DataFrame, path: str, checkpoint: str) -> None:
@@ -102,7 +106,7 @@ def running_ltv(stream: DataFrame, path: str, checkpoint: str) -> None:
 
 
 def read_running_ltv(spark: SparkSession, path: str) -> DataFrame:
-    latest = read_changelog(spark, path, ["user_id"])
+    latest = read_changelog(spark, path, ["user_id"], RUNNING_LTV_CHANGES)
     return latest.select("user_id", "sales", "ltv", classify(F.col("ltv")).alias("user_class"))
 
 
@@ -117,7 +121,7 @@ def daily_sales(stream: DataFrame, path: str, checkpoint: str) -> None:
 
 
 def read_daily_sales(spark: SparkSession, path: str) -> DataFrame:
-    latest = read_changelog(spark, path, ["day", "user_id"])
+    latest = read_changelog(spark, path, ["day", "user_id"], DAILY_SALES_CHANGES)
     return latest.groupBy("day").agg(
         F.sum("sales").cast("bigint").alias("sales"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("amount"),
