@@ -169,8 +169,9 @@ class Warehouse:
         lo, hi = as_date(first_day), as_date(last_day)
         col = F.col(spec.time_col)
         in_days = (F.to_date(col) >= F.lit(lo.isoformat()).cast("date")) & (F.to_date(col) <= F.lit(hi.isoformat()).cast("date"))
+        # Through the catalog, so only the selected partitions are listed.
         return (
-            self.scan(spec, name)
+            self.read(name or spec.name)
             .where(partition_predicate(spec, partitions_of_days(spec, lo, hi)))
             .where(in_days)
             .select(*spec.columns)
