@@ -27,3 +27,17 @@ def test_refresh_then_compact(spark, scratch):
     main(common + ["compact", "--first", "2025-09-23", "--last", "2025-10-06"], spark=spark)
     history = wh.rows(HISTORY_SPEC)
     assert history.count() == history.select("user_id", "execution_day").distinct().count()
+
+
+def test_first_run_on_an_empty_warehouse(spark, scratch):
+    common = ["--source", folder("sf0.001"), "--warehouse", f"{scratch}/fresh", "--namespace", "ods_fresh",
+              "--serving", f"{scratch}/serving", "--run-time", "2025-10-08 07:00:00"]
+    main(common + ["load", "--table", "users", "--first", "2024-01-01", "--last", "2024-12-31"], spark=spark)
+    main(common + ["load", "--table", "sales", "--first", "2025-03-01", "--last", "2025-03-03"], spark=spark)
+    main(common + ["refresh", "--day", "2025-03-04"], spark=spark)
+    wh = Warehouse(spark, f"{scratch}/fresh", namespace="ods_fresh", staging="ods_fresh_stg")
+    served = SnapshotStore(spark, f"{scratch}/serving").read()
+    assert served.count() == wh.rows(USERS_SPEC).select("id").distinct().count() > 0
+    days = {p[1] for p in wh.partition_values("sales")}
+    # Only days inside the loaded windows; the last window's second midnight has no sale here.
+    assert {20250301, 20250302, 20250303, 20250304} <= days <= {20250301, 20250302, 20250303, 20250304, 20250305}

@@ -109,6 +109,10 @@ class Warehouse:
     def register(self, spec: TableSpec, name: str | None = None) -> None:
         """Make an existing table folder (or a new empty one) visible in the catalog."""
         name = name or spec.name
+        # Appending no rows creates the folder of a new table and changes nothing
+        # in an existing one.
+        empty = with_partition_keys(self.spark.createDataFrame([], spec.schema), spec)
+        empty.write.mode("append").partitionBy(*spec.partition_cols).parquet(self.path(name))
         parts = ", ".join(f"`{c}` int" for c in spec.partition_cols)
         cols = ", ".join(f"`{c}`" for c in spec.partition_cols)
         self.spark.sql(
