@@ -171,3 +171,18 @@ def test_warehouse_sql_runs_over_the_catalog(spark, scratch):
         {"buyer": 1},
     ).first()
     assert (out["n"], out["total"]) == (3, 999_999 + 1 + 4_000_000)
+
+
+def test_month_partitioned_sales_are_sorted_within_each_month(spark):
+    from conftest import folder
+
+    from tierline.queries.loads import month_partitioned_sales
+
+    df = month_partitioned_sales(spark, folder("sf0.001"))
+    rows = df.withColumn("_file", F.input_file_name()).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["_file"], []).append((r["id"], r["created_at"]))
+    for path, keys in by_file.items():
+        assert "month_key=" in path and "day_key=" not in path
+        assert keys == sorted(keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierline.operators.generate import dense_ids, stand_in_sales
 from tierline.plans.workspace import Workspace
 from tierline.schemas import SALES_SPEC
+from tierline.sources.source_db import jdbc_bulk_append
 
 # Order in which the sale counter numbers sales: buyer, time, id, amount, branch.
 RENUMBER_ORDER = ("user_id", "created_at", "id", "amount", "branch")
@@ -30,8 +31,21 @@ FROM src_sales
 
 
 def generate_sales(
-    spark: SparkSession, folder: str, seed: int = 42, low: int = 0, high: int = 1000
+    spark: SparkSession,
+    folder: str,
+    seed: int = 42,
+    low: int = 0,
+    high: int = 1000,
+    database: tuple[str, str, dict] | None = None,
 ) -> DataFrame:
-    """Seeded stand-in sales for the source users: 0..1000 per user, ids 1..total in user order."""
+    """Seeded stand-in sales for the source users: 0..1000 per user, ids 1..total in user order.
+
+    With ``database = (jdbc_url, table, properties)`` the rows are also appended to
+    that table in batches of 100,000, creating it if absent.
+    """
     users = Workspace(spark, folder, "generate_sales").source.users()
-    return stand_in_sales(users, seed, low, high)
+    sales = stand_in_sales(users, seed, low, high)
+    if database is not None:
+        url, table, properties = database
+        jdbc_bulk_append(sales, url, table, properties, batch_size=100_000)
+    return sales

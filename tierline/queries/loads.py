@@ -161,10 +161,16 @@ WHERE NOT (created_at BETWEEN TIMESTAMP '2025-02-27 00:00:00' AND TIMESTAMP '202
 """
 
 
+# Sales stored by month only, each month one key range sorted by (id, created_at).
+MONTHLY_SALES_SPEC = replace(SALES_SPEC, grain="month")
+
+
 def month_partitioned_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse sales stored by calendar month, clustered by id; read back with its key."""
-    wh = Workspace(spark, folder, "month_partitioned_sales").warehouse("sales")
-    return wh.scan(SALES_SPEC).select(*SALES_SPEC.columns, MONTH_KEY)
+    """The warehouse sales stored by calendar month, ordered by (id, created_at) within each month."""
+    ws = Workspace(spark, folder, "month_partitioned_sales")
+    wh = ws.warehouse()
+    wh.create(MONTHLY_SALES_SPEC, ws.read("wh_sales", SALES_SPEC.schema))
+    return wh.scan(MONTHLY_SALES_SPEC).select(*SALES_SPEC.columns, MONTH_KEY)
 
 
 MONTH_PARTITIONED_SALES_SQL = """
