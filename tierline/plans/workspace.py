@@ -51,11 +51,6 @@ class Workspace:
             self._warehouse.create(spec, self.tables.read(table, schema))
         return self._warehouse
 
-    def empty_warehouse_table(self, key: str) -> None:
-        """Create one warehouse table without rows."""
-        _, schema, spec = WAREHOUSE_TABLES[key]
-        self.warehouse().create(spec, self.spark.createDataFrame([], schema))
-
     def serving(self, seeded: bool = True) -> SnapshotStore:
         """The run's serving store, holding the folder's published snapshot."""
         store = SnapshotStore(self.spark, f"{self.root}/serving")
