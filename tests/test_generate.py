@@ -81,3 +81,22 @@ def test_stand_in_sales_schema_has_no_nulls(spark):
     assert [f.name for f in out.schema.fields] == [f.name for f in SALES.fields]
     nulls = out.select(*[F.sum(F.col(c).isNull().cast("int")).alias(c) for c in out.columns]).first()
     assert all(v in (0, None) for v in nulls)
+
+
+def test_generate_sales_on_the_odd_tables(spark):
+    from conftest import folder
+
+    from tierline.queries.generate import generate_sales
+
+    sales = generate_sales(spark, folder("odd"), seed=3)
+    stats = sales.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("id").alias("ids"),
+        F.min("id").alias("lo"),
+        F.max("id").alias("hi"),
+        F.max("created_at").alias("last"),
+    ).first()
+    assert stats["n"] == stats["ids"] == stats["hi"] and stats["lo"] == 1
+    assert stats["last"] <= dt.datetime(2025, 10, 13)
+    per_user = sales.groupBy("user_id").count().agg(F.max("count")).first()[0]
+    assert per_user <= 1000
