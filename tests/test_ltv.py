@@ -160,3 +160,13 @@ def test_snapshot_ignores_sales_of_unknown_users(spark):
     total = snapshot(users, sales, "2024-03-01").agg(F.sum("ltv")).first()[0]
     known = sum(a for _, u, _, a in SALES_ROWS if u != 99)
     assert total == known
+
+
+def test_registered_only_skips_users_without_registration_time(spark):
+    users = spark.createDataFrame(
+        [(1, ts("2024-01-01 00:00:00"), "a", "b", "c", None, "e"), (2, None, "a", "b", "c", None, "e")], USERS
+    )
+    sales = sales_df(spark, [(1, 2, "2024-01-02 10:00:00", 5)])
+    days = history(users, sales, "2024-01-01", "2024-01-03", registered_only=True)
+    assert {r["user_id"] for r in days.collect()} == {1}
+    assert {r["user_id"] for r in snapshot(users, sales, "2024-01-03", registered_only=True).collect()} == {1}

@@ -94,17 +94,20 @@ def history(
     lo, hi = as_date(first_day), as_date(last_day)
     if hi < lo:
         raise ValueError(f"empty day range {lo} .. {hi}")
-    copies = user_copies(users)
     start = date_lit(lo)
+    # One aggregation gives each id's row count and first registration time.
+    copies = (
+        users.where(F.col("id").isNotNull())
+        .groupBy(F.col("id").alias("user_id"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("created_at").alias("_first_created"))
+    )
     if registered_only:
         # Day D counts a user whose first row has created_at <= D+1 00:00:00, i.e.
         # from the date of (first created_at - 1 microsecond) onwards.
-        firsts = users.where(F.col("id").isNotNull() & F.col("created_at").isNotNull()).groupBy(
-            F.col("id").alias("user_id")
-        ).agg(F.min("created_at").alias("_first_created"))
         first_day_counted = F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("_first_created")))
+        # An id with no registration time is never registered (greatest skips nulls).
         copies = (
-            copies.join(firsts, "user_id")
+            copies.where(F.col("_first_created").isNotNull())
             .withColumn("_start", F.greatest(start, first_day_counted))
             .where(F.col("_start") <= date_lit(hi))
         )
