@@ -112,3 +112,36 @@ def test_empty_stream_reads_as_empty(spark, scratch):
     assert streams.read_running_ltv(spark, f"{scratch}/ltv").count() == 0
     streams.daily_sales(streams.sales_stream(spark, src), f"{scratch}/daily", f"{scratch}/ck_daily")
     assert streams.read_daily_sales(spark, f"{scratch}/daily").count() == 0
+
+
+def test_tier_changes_match_a_brute_force_replay(spark):
+    from conftest import folder
+
+    from tierline.functions.tiers import classify_value
+    from tierline.queries.streams import stream_tier_changes
+
+    def key(r):
+        return (r[0], r[1] if r[1] is not None else -1, r[2])
+
+    got = sorted(
+        (
+            (r["user_id"], r["sale_id"], r["ltv_before"], r["ltv_after"], r["from_class"], r["to_class"])
+            for r in stream_tier_changes(spark, folder("sf0.01")).collect()
+        ),
+        key=key,
+    )
+    # The whole file arrives in one micro-batch: replay each buyer's sales in order.
+    table = pq.read_table(f"{folder('sf0.01')}/src_sales.parquet").to_pandas()
+    table = table[table["user_id"].notna()]
+    table = table.sort_values(["user_id", "created_at", "id", "amount"], kind="stable", na_position="last")
+    expected = []
+    running = {}
+    for row in table.itertuples(index=False):
+        user = int(row.user_id)
+        before = running.get(user, 0)
+        after = before + (0 if row.amount != row.amount or row.amount is None else int(row.amount))
+        running[user] = after
+        if classify_value(before) != classify_value(after):
+            sale = None if row.id != row.id or row.id is None else int(row.id)
+            expected.append((user, sale, before, after, classify_value(before), classify_value(after)))
+    assert got == sorted(expected, key=key)

@@ -10,7 +10,8 @@ neither loses nor repeats rows:
   a rerun of a batch overwrites its own partition, and readers keep the latest row
   per key;
 * :func:`tier_changes` keeps each buyer's running LTV in per-key state and emits an
-  event whenever a sale moves the buyer into another class.
+  event whenever a sale moves the buyer into another class; inside a micro-batch a
+  buyer's sales count in (created_at, id, amount) order, missing times last.
 
 No watermark is set: rows arriving long after their date still count.
 """
@@ -156,7 +157,7 @@ def _tier_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     # The group holds one buyer's sales of one micro-batch; its size is bounded by
     # the trigger's batch size.
     rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["created_at", "id"], kind="stable", na_position="last")
+    rows = rows.sort_values(["created_at", "id", "amount"], kind="stable", na_position="last")
     start = int(state.get[0]) if state.exists else 0
     after = start + rows["amount"].fillna(0).astype("int64").cumsum()
     before = after.shift(1, fill_value=start)
