@@ -180,3 +180,14 @@ def test_snapshot_plan_of_publication_has_one_row_per_user(spark, estate):
     rows = jobs.publication_rows(wh.read(HISTORY_SPEC.name), "2024-02-02")
     assert rows.count() == rows.select("user_id").distinct().count() == 5
     assert snapshot(users_df(spark), sales_df(spark), "2024-02-02").count() == 5
+
+
+def test_snapshot_store_keeps_a_publication_log(spark, scratch):
+    store = SnapshotStore(spark, f"{scratch}/log_serving")
+    assert store.publications().count() == 0 and store.read().count() == 0
+    rows = spark.createDataFrame([(1, d("2024-02-01"), 5, "A")], "user_id bigint, stat_date date, ltv bigint, user_class string")
+    store.replace(rows, d("2024-02-01"))
+    store.replace(rows.withColumn("ltv", F.lit(7).cast("bigint")), d("2024-02-01"))
+    log = sorted((r["seq"], str(r["stat_date"])) for r in store.publications().collect())
+    assert log == [(0, "2024-02-01"), (1, "2024-02-01")]
+    assert [r["ltv"] for r in store.read().collect()] == [7]

@@ -37,14 +37,17 @@ class SnapshotStore:
         return f"{self.root}/_commits"
 
     def _latest(self):
+        rows = self.publications().orderBy(F.col("seq").desc()).limit(1).collect()
+        return rows[0] if rows else None
+
+    def publications(self) -> DataFrame:
+        """Every publication so far: sequence number, snapshot folder, day and commit time."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits)
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits)
         except Exception as err:  # no publication yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
+                return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
-        rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        return rows[0] if rows else None
 
     def current_path(self) -> str | None:
         latest = self._latest()
