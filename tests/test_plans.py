@@ -79,3 +79,31 @@ def test_reconciliation_and_coverage_filter_time_at_the_scan(spark):
             assert "GreaterThanOrEqual(created_at," in plan
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_snapshot_reads_only_partitions_before_the_day(spark, scratch):
+    from tierline.schemas import SALES, SALES_SPEC
+    from tierline.sources.files import TableFolder
+    from tierline.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{scratch}/wh", namespace="ods_prune_days", staging="stg_prune_days")
+    wh.create(SALES_SPEC, TableFolder(spark, folder("sf0.001")).read("wh_sales", SALES))
+    plan = _plan(wh.rows_before(SALES_SPEC, "2025-03-31"))
+    assert "PartitionFilters: [isnotnull(day_key" in plan and "(day_key#" in plan and "< 20250331)" in plan
+
+
+def test_buyer_sketch_within_two_percent_at_larger_scale(spark):
+    import duckdb
+
+    where = folder("sf0.1")
+    got = {r["month_key"]: r["buyers"] for r in audits.approx_buyers_by_month(spark, where).collect()}
+    exact = dict(
+        duckdb.connect()
+        .execute(
+            "SELECT CAST(year(created_at) * 100 + month(created_at) AS INTEGER), count(DISTINCT user_id) "
+            f"FROM read_parquet('{where}/wh_sales.parquet') GROUP BY 1"
+        )
+        .fetchall()
+    )
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - v) <= 0.02 * v for k, v in exact.items())
