@@ -173,8 +173,10 @@ def fit(
     return Examples.build([dict(zip(r["terms"], r["counts"])) for r in rows], [r["toxic"] for r in rows], weights, per_toxic)
 
 
-def score(docs: DataFrame, examples: Examples, neighbours: int = 15, doubt: float = 0.3) -> DataFrame:
-    """Append ``score``, from 0 to 1 for a toxic text, to the columns of ``docs``.
+def score(
+    docs: DataFrame, examples: Examples, neighbours: int = 15, doubt: float = 0.3, column: str = "score"
+) -> DataFrame:
+    """Append ``column``, from 0 to 1 for a toxic text, to the columns of ``docs``.
 
     ``doubt`` is the weight of the share of toxic examples against the neighbours' votes.
     Null and empty texts, and texts without a telling term, get that share. Repeated rows
@@ -187,7 +189,7 @@ def score(docs: DataFrame, examples: Examples, neighbours: int = 15, doubt: floa
     def scored(texts: pd.Series) -> pd.Series:
         return pd.Series([shared.value.score(t or "", neighbours, doubt) for t in texts], dtype="float64")
 
-    return docs.withColumn("score", scored("text"))
+    return docs.withColumn(column, scored("text"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
