@@ -200,7 +200,9 @@ def read_archives(files: DataFrame, path: str) -> DataFrame:
                             rows = []
                 yield _frame(rows)
 
-    return files.select("file").repartition("file").mapInPandas(read, READ)
+    # A fixed number of partitions: by their size alone, all file names would go to one task.
+    names = files.select("file")
+    return names.repartition(max(1, names.count()), "file").mapInPandas(read, READ)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
