@@ -83,10 +83,17 @@ def registrations(users: DataFrame) -> DataFrame:
     )
 
 
-def sales_before_registration(sales: DataFrame, users: DataFrame) -> DataFrame:
-    """Sales dated before their buyer registered, with the gap in whole seconds."""
+def sales_before_registration(sales: DataFrame, users: DataFrame, salts: int = 16) -> DataFrame:
+    """Sales dated before their buyer registered, with the gap in whole seconds.
+
+    Each buyer's sales are spread over ``salts`` join keys, as one buyer may hold a large
+    part of all sales; the buyer's registration is repeated for each.
+    """
+    salt = F.pmod(F.xxhash64("id", "created_at"), F.lit(salts).cast("bigint")).alias("salt")
+    repeated = registrations(users).withColumn("salt", F.explode(F.expr(f"sequence(0L, {salts - 1}L)")))
     return (
-        sales.join(registrations(users), "user_id")
+        sales.select("*", salt)
+        .join(repeated, ["user_id", "salt"])
         .where(F.col("created_at") < F.col("registered_at"))
         .select(
             "id",

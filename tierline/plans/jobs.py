@@ -79,29 +79,39 @@ def with_run_time(rows: DataFrame, run_time: dt.datetime) -> DataFrame:
     )
 
 
+# Users and sales to compute snapshots from, where they aren't the warehouse's own tables.
+Inputs = tuple[DataFrame, DataFrame]
+
+
 def write_snapshot(
-    warehouse: Warehouse, day: Day, run_time: dt.datetime, registered_only: bool = False
+    warehouse: Warehouse,
+    day: Day,
+    run_time: dt.datetime,
+    registered_only: bool = False,
+    inputs: Inputs | None = None,
 ) -> None:
-    """Compute day ``D`` from the warehouse tables and replace that day of the history."""
-    users = warehouse.rows(USERS_SPEC)
-    sales = warehouse.rows_before(SALES_SPEC, day)
+    """Compute day ``D`` from the warehouse tables, or ``inputs``, and replace that day of the history."""
+    users, sales = inputs or (warehouse.rows(USERS_SPEC), warehouse.rows_before(SALES_SPEC, day))
     rows = with_run_time(snapshot(users, sales, day, registered_only), run_time)
     warehouse.replace_days(HISTORY_SPEC, rows, day, day)
 
 
-def append_snapshot(warehouse: Warehouse, day: Day, run_time: dt.datetime) -> None:
+def append_snapshot(warehouse: Warehouse, day: Day, run_time: dt.datetime, inputs: Inputs | None = None) -> None:
     """Append a fresh snapshot of ``D`` and keep earlier copies (a rerun's effect)."""
-    users = warehouse.rows(USERS_SPEC)
-    sales = warehouse.rows_before(SALES_SPEC, day)
+    users, sales = inputs or (warehouse.rows(USERS_SPEC), warehouse.rows_before(SALES_SPEC, day))
     warehouse.append(HISTORY_SPEC, with_run_time(snapshot(users, sales, day), run_time))
 
 
 def write_history(
-    warehouse: Warehouse, first_day: Day, last_day: Day, run_time: dt.datetime, registered_only: bool = False
+    warehouse: Warehouse,
+    first_day: Day,
+    last_day: Day,
+    run_time: dt.datetime,
+    registered_only: bool = False,
+    inputs: Inputs | None = None,
 ) -> None:
     """Build every snapshot from ``first_day`` to ``last_day`` and replace those days."""
-    users = warehouse.rows(USERS_SPEC)
-    sales = warehouse.rows_before(SALES_SPEC, last_day)
+    users, sales = inputs or (warehouse.rows(USERS_SPEC), warehouse.rows_before(SALES_SPEC, last_day))
     rows = with_run_time(ltv_history(users, sales, first_day, last_day, registered_only), run_time)
     warehouse.replace_days(HISTORY_SPEC, rows, first_day, last_day)
 

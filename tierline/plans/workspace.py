@@ -39,6 +39,10 @@ class Workspace:
     def read(self, name: str, schema=None) -> DataFrame:
         return self.tables.read(name, schema)
 
+    def snapshot_inputs(self) -> tuple[DataFrame, DataFrame]:
+        """The folder's warehouse users and sales where they lie, for jobs that only read them."""
+        return self.read("wh_users", USERS), self.read("wh_sales", SALES)
+
     def warehouse(self, *seed: str) -> Warehouse:
         """The run's warehouse, with the named tables (users, sales, history) copied in."""
         if self._warehouse is None:

@@ -29,8 +29,9 @@ def _history_days(wh, first: dt.date, last: dt.date) -> DataFrame:
 
 def ltv_snapshot(spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DAY) -> DataFrame:
     """Every warehouse user's LTV and class as of ``day``, stored as that history day."""
-    wh = Workspace(spark, folder, "ltv_snapshot").warehouse("users", "sales", "history")
-    jobs.write_snapshot(wh, day, RUN_TIME)
+    ws = Workspace(spark, folder, "ltv_snapshot")
+    wh = ws.warehouse("history")
+    jobs.write_snapshot(wh, day, RUN_TIME, inputs=ws.snapshot_inputs())
     return _history_days(wh, day, day)
 
 
@@ -46,8 +47,9 @@ SELECT user_id, DATE '2025-10-06' AS execution_day, ltv, {tier_case('ltv')} AS u
 
 def ltv_snapshot_registered(spark: SparkSession, folder: str, day: dt.date = REGISTERED_DAY) -> DataFrame:
     """The snapshot of ``day`` restricted to users registered by the end of that day."""
-    wh = Workspace(spark, folder, "ltv_snapshot_registered").warehouse("users", "sales", "history")
-    jobs.write_snapshot(wh, day, RUN_TIME, registered_only=True)
+    ws = Workspace(spark, folder, "ltv_snapshot_registered")
+    wh = ws.warehouse("history")
+    jobs.write_snapshot(wh, day, RUN_TIME, registered_only=True, inputs=ws.snapshot_inputs())
     return _history_days(wh, day, day)
 
 
@@ -66,8 +68,9 @@ def append_history_rows(
     spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DAY, run_time: dt.datetime = RUN_TIME
 ) -> DataFrame:
     """Append a fresh snapshot of ``day`` to the history, keeping earlier copies."""
-    wh = Workspace(spark, folder, "append_history_rows").warehouse("users", "sales", "history")
-    jobs.append_snapshot(wh, day, run_time)
+    ws = Workspace(spark, folder, "append_history_rows")
+    wh = ws.warehouse("history")
+    jobs.append_snapshot(wh, day, run_time, inputs=ws.snapshot_inputs())
     return wh.rows(HISTORY_SPEC)
 
 
@@ -87,8 +90,9 @@ def backfill_ltv_history(
     spark: SparkSession, folder: str, first_day: dt.date = RANGE[0], last_day: dt.date = RANGE[1]
 ) -> DataFrame:
     """Every snapshot from ``first_day`` to ``last_day`` in one job, replacing those history days."""
-    wh = Workspace(spark, folder, "backfill_ltv_history").warehouse("users", "sales", "history")
-    jobs.write_history(wh, first_day, last_day, RUN_TIME)
+    ws = Workspace(spark, folder, "backfill_ltv_history")
+    wh = ws.warehouse("history")
+    jobs.write_history(wh, first_day, last_day, RUN_TIME, inputs=ws.snapshot_inputs())
     return _history_days(wh, first_day, last_day)
 
 

@@ -49,15 +49,18 @@ WHERE created_at < TIMESTAMP '2025-10-06 00:00:00' AND user_id IS NOT NULL GROUP
 def left_join_before(spark: SparkSession, folder: str, day: dt.date = CUTOFF_DAY) -> DataFrame:
     """Every warehouse user row with each of its sales before ``day``; users without one keep a null sale.
 
-    The cutoff sits in the join condition, so users without earlier sales survive.
+    Users with earlier sales come from an inner join, in which Spark can split a heavy
+    buyer's sales; the others are added after it.
     """
     ws = Workspace(spark, folder, "left_join_before")
     users = ws.read("wh_users", USERS).select(F.col("id").alias("user_id"), F.col("created_at").alias("registered_at"))
     sales = ws.read("wh_sales", SALES).select(
         F.col("id").alias("sale_id"), F.col("user_id").alias("buyer"), F.col("created_at").alias("sold_at"), "amount"
     )
-    cond = (users["user_id"] == sales["buyer"]) & before_day(sales["sold_at"], day)
-    return users.join(sales, cond, "left").select("user_id", "registered_at", "sale_id", "sold_at", "amount")
+    earlier = sales.where(before_day(F.col("sold_at"), day))
+    found = users.join(earlier, F.col("user_id") == F.col("buyer")).drop("buyer")
+    buyers = earlier.select(F.col("buyer").alias("user_id")).distinct()
+    return found.unionByName(users.join(buyers, "user_id", "left_anti"), allowMissingColumns=True)
 
 
 LEFT_JOIN_BEFORE_SQL = """

@@ -1,6 +1,6 @@
 """Streaming jobs over the source sales, run to completion and read back.
 
-Each function starts its stream on the folder's sales file, runs it until the
+Each function starts its stream on the folder's sales table (one file or many), runs it until the
 available input is consumed, then starts it once more on the same checkpoint, as a
 restarted job would: the second run finds nothing new and changes nothing.
 """
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tierline.plans.workspace import Workspace
 from tierline.streaming import sales as streams
 
-# The source sales file among the folder's tables.
-SOURCE_FILE = "src_sales.parquet"
+# The source sales table among the folder's tables. As a pattern, it matches a single file
+# as well as a folder of part files; a plain path would have to be a folder.
+SOURCE_TABLE = "src_sales.parque[t]"
 
 
 def _twice(job, spark: SparkSession, folder: str, out: str, checkpoint: str) -> None:
     for _ in range(2):
-        job(streams.sales_stream(spark, folder, SOURCE_FILE), out, checkpoint)
+        job(streams.sales_stream(spark, f"{folder}/{SOURCE_TABLE}"), out, checkpoint)
 
 
 def stream_load_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ BATCH_ID = "batch_id"
 def sales_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Sales files arriving in ``folder``, read under the declared schema.
+    """Sales files arriving in ``folder`` (a path or pattern), read under the declared schema.
 
     ``file_glob`` limits the stream to matching file names (for example one table's
     file in a folder shared with other tables); ``max_files_per_trigger`` bounds the
@@ -65,8 +65,8 @@ def ingest_sales(stream: DataFrame, table_path: str, checkpoint: str) -> None:
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    """Rows the ingest has committed (the file sink's log lists the committed files)."""
-    return spark.read.parquet(table_path).select(*SALES_SPEC.columns)
+    """Rows the ingest has committed (the file sink's log lists the committed files), if any."""
+    return spark.read.schema(SALES).parquet(table_path).select(*SALES_SPEC.columns)
 
 
 # -- aggregates with a changelog ----------------------------------------------------------------
