@@ -104,6 +104,64 @@ def _windows(texts: list[str], least: int, hashes: int) -> pd.DataFrame:
     return pd.concat(found, ignore_index=True)
 
 
+WINDOW = "doc_id bigint, at int, key bigint, before int, after int, first_id bigint, first_at int"
+_HELD = 500_000  # rows of one key held before they are reduced to the first of each kind
+
+
+def _matched_here(windows: pd.DataFrame) -> pd.DataFrame:
+    """Match windows that agree in key and surroundings with the first such window at hand.
+
+    A window matched here needs no other partner, so it gets a key of its own, and a very
+    common passage sends few rows to the task that holds its key.
+    """
+    rows = windows.sort_values(["doc_id", "at"], ignore_index=True)
+    kind = rows.groupby(["key", "before", "after"], sort=False)
+    first_id, first_at = kind["doc_id"].transform("first"), kind["at"].transform("first")
+    later = (rows["doc_id"] > first_id).to_numpy()
+    alone = _mix(rows["doc_id"].to_numpy().view(np.uint64) * np.uint64(_ODD) + rows["at"].to_numpy().astype(np.uint64))
+    return rows.assign(
+        key=np.where(later, alone.view(np.int64), rows["key"]),
+        first_id=first_id.where(later).astype("Int64"),
+        first_at=first_at.where(later).astype("Int32"),
+    )
+
+
+def _matches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of each window with the first of its key, and the first with the same words before or after.
+
+    Rows come sorted by key, doc_id and position.
+    """
+    columns = ["doc_id", "at", "first_id", "first_at"]
+
+    def pairs(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+        found, leads = [], np.zeros(len(rows), bool)
+        for by in (["key"], ["key", "before"], ["key", "after"]):
+            kind = rows.groupby(by, sort=False)
+            head = pd.DataFrame({"first_id": kind["doc_id"].transform("first"), "first_at": kind["at"].transform("first")})
+            found.append(rows[["doc_id", "at"]].join(head)[rows["doc_id"] > head["first_id"]])
+            leads |= ~rows.duplicated(by).to_numpy()
+        return pd.concat(found).drop_duplicates(), rows[leads]
+
+    kept = None  # rows of the last key, which may go on in the next frame
+    for frame in frames:
+        if not len(frame):
+            continue
+        done = frame["first_id"].notna()
+        yield frame.loc[done, columns]
+        rows = pd.concat([kept, frame[~done]], ignore_index=True)
+        if not len(rows):
+            continue
+        last = rows["key"] == rows["key"].iloc[-1]
+        whole = rows[~last]
+        yield pairs(whole[whole.duplicated("key", keep=False)].reset_index(drop=True))[0]
+        kept = rows[last].reset_index(drop=True)
+        if len(kept) > _HELD:
+            found, kept = pairs(kept)
+            yield found
+    if kept is not None:
+        yield pairs(kept)[0]
+
+
 def _best(hits: np.ndarray, share: float) -> tuple[int, int]:
     """The stretch of ``hits`` in which most are true: each miss costs what keeps ``share`` of them true."""
     gain = np.concatenate([[0.0], np.cumsum(np.where(hits, 1 - share, -share))])
@@ -160,27 +218,21 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
             for a, b in zip(edges, edges[1:]):
                 found = _windows(texts[a:b], least_words, hashes)
                 if len(found):
-                    yield found.assign(doc_id=keys[a:b][found["text"]]).drop(columns="text")
-
-    schema = "doc_id bigint, at int, key bigint, before int, after int"
-    rows.mapInPandas(windows, schema).write.parquet(f"{folder}/windows")
-    every = spark.read.parquet(f"{folder}/windows")
-    shared = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    every.join(shared, "key").write.parquet(f"{folder}/shared")
-    held = spark.read.parquet(f"{folder}/shared")
-
-    matches = None
-    for by in (["key"], ["key", "before"], ["key", "after"]):
-        heads = held.groupBy(*by).agg(F.min(F.struct("doc_id", "at")).alias("head"))
-        pairs = held.join(heads, by).where("doc_id > head.doc_id").select("doc_id", "at", "head")
-        matches = pairs if matches is None else matches.union(pairs)
+                    yield _matched_here(found.assign(doc_id=keys[a:b][found["text"]]).drop(columns="text"))
+
+    dealt = rows.mapInPandas(windows, WINDOW).repartition("key").sortWithinPartitions("key", "doc_id", "at")
+    matches = dealt.mapInPandas(_matches, "doc_id bigint, at int, first_id bigint, first_at int")
+
     # One comparison for each stretch of a text and document that shares windows with it,
     # over as many words more as a passage may reach beyond its outermost window.
     margin = 2 * least_words
-    reach = lambda of, name: (F.greatest(F.min(of) - margin, F.lit(0)).alias(f"{name}low"), (F.max(of) + margin).alias(f"{name}high"))
+    reach = lambda of, name: (
+        F.greatest(F.min(of) - margin, F.lit(0)).alias(f"{name}low"),
+        (F.max(of) + margin).alias(f"{name}high"),
+    )
     stretch = F.floor(F.col("at") / (4 * least_words))
-    merged = matches.groupBy("doc_id", F.col("head.doc_id").alias("first_id"), stretch.alias("stretch"))
-    merged.agg(*reach("at", ""), *reach("head.at", "first_")).drop("stretch").write.parquet(f"{folder}/merged")
+    merged = matches.groupBy("doc_id", "first_id", stretch.alias("stretch"))
+    merged.agg(*reach("at", ""), *reach("first_at", "first_")).drop("stretch").write.parquet(f"{folder}/merged")
     merged = spark.read.parquet(f"{folder}/merged")
 
     ranges = merged.select("doc_id", "low", "high").union(merged.select("first_id", "first_low", "first_high")).distinct()
