@@ -235,8 +235,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     merged.agg(*reach("at", ""), *reach("first_at", "first_")).drop("stretch").write.parquet(f"{folder}/merged")
     merged = spark.read.parquet(f"{folder}/merged")
 
-    ranges = merged.select("doc_id", "low", "high").union(merged.select("first_id", "first_low", "first_high")).distinct()
-    wanted = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    own = merged.select("doc_id", "low", "high", F.lit(True).alias("own"))
+    first = merged.select("first_id", "first_low", "first_high", F.lit(False))
+    ranges = own.union(first).distinct()
+    wanted = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high", "own")).alias("ranges"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -244,11 +246,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
             for doc_id, text, ranges in zip(f["doc_id"], f["text"], f["ranges"]):
                 words = text.encode().split()
                 for r in ranges:
-                    out.append((doc_id, r["low"], r["high"], b" ".join(words[r["low"] : r["high"]]).decode()))
-            yield pd.DataFrame(out, columns=["doc_id", "low", "high", "words"])
+                    out.append((doc_id, r["low"], r["high"], r["own"], b" ".join(words[r["low"] : r["high"]]).decode()))
+            yield pd.DataFrame(out, columns=["doc_id", "low", "high", "own", "words"])
 
     once = rows.join(wanted, "doc_id").dropDuplicates(["doc_id"])
-    once.mapInPandas(cut, "doc_id bigint, low int, high int, words string").write.parquet(f"{folder}/pieces")
+    once.mapInPandas(cut, "doc_id bigint, low int, high int, own boolean, words string").write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -262,9 +264,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
                         out.append((doc_id, low + start, low + end, first_id, found))
             yield pd.DataFrame(out, columns=["doc_id", "start", "end", "first_id", "similarity"])
 
-    both = merged.join(pieces, ["doc_id", "low", "high"]).join(
-        pieces.toDF("first_id", "first_low", "first_high", "first_words"), ["first_id", "first_low", "first_high"]
-    )
+    firsts = pieces.where("not own").drop("own").toDF("first_id", "first_low", "first_high", "first_words")
+    both = merged.join(pieces.where("own"), ["doc_id", "low", "high"]).join(firsts, ["first_id", "first_low", "first_high"])
     found = both.select("doc_id", "low", "first_id", "words", "first_words").mapInPandas(
         verify, "doc_id bigint, start int, end int, first_id bigint, similarity double"
     )
