@@ -14,7 +14,7 @@ from conftest import bag, duck, folder
 
 from tierline.operators.history import PERCENTILES
 
-MODULES = ["ltv", "loads", "history", "audits", "publish", "generate", "streams", "steps"]
+MODULES = ["ltv", "loads", "history", "audits", "publish", "generate", "streams", "steps", "cohorts"]
 
 
 def _pairs():

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
 from conftest import bag, ts
 from pyspark.sql import functions as F
 
@@ -186,3 +188,38 @@ def test_month_partitioned_sales_are_sorted_within_each_month(spark):
     for path, keys in by_file.items():
         assert "month_key=" in path and "day_key=" not in path
         assert keys == sorted(keys)
+
+
+def test_interrupted_replace_is_finished_by_the_next_one(spark, scratch, monkeypatch):
+    start = [(1, 1, ts("2024-04-02 06:00:00"), 1, 1), (2, 2, ts("2024-04-03 06:00:00"), 1, 1)]
+    wh = Warehouse(spark, f"{scratch}/wh", namespace="ods_cut", staging="stg_cut")
+    wh.create(SALES_SPEC, spark.createDataFrame(start, SALES))
+    source = FrameSource(spark, [(3, 1, ts("2024-04-02 07:00:00"), 1, 5), (4, 1, ts("2024-04-05 07:00:00"), 1, 5)])
+
+    def lose_a_day(*args):
+        shutil.rmtree(f"{wh.path('sales')}/month_key=202404/day_key=20240403")
+        raise OSError("interrupted")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, "_overwrite_partitions", lose_a_day)
+        with pytest.raises(OSError):
+            jobs.load_sales_day(wh, source, "2024-04-02")
+    jobs.load_sales_day(wh, source, "2024-04-05")
+    assert sorted(r["id"] for r in wh.rows(SALES_SPEC).collect()) == [2, 3, 4]
+    assert spark.sql("SHOW TABLES IN stg_cut").count() == 0
+
+
+def test_a_missing_load_stops_the_day(spark):
+    source = FrameSource(spark, [(3, 1, ts("2024-04-02 07:00:00"), 1, 5), (4, 1, ts("2024-04-04 00:00:00.5"), 1, 5)])
+    none = spark.createDataFrame([], USERS), spark.createDataFrame([], SALES)
+    with pytest.raises(jobs.MissingLoadError, match="sales"):
+        jobs.require_loads(source, none, "2024-04-02")
+    jobs.require_loads(source, none, "2024-04-04")
+
+
+def test_small_loads_leave_few_files(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh", namespace="ods_few", staging="stg_few")
+    wh.create(SALES_SPEC, spark.createDataFrame([], SALES))
+    source = FrameSource(spark, [(i, 1, ts("2024-04-02 07:00:00"), 1, 5) for i in range(500)])
+    jobs.load_sales_day(wh, source, "2024-04-02")
+    assert len({r[0] for r in wh.rows(SALES_SPEC).select(F.input_file_name()).collect()}) <= 2

@@ -54,6 +54,9 @@ def parser() -> argparse.ArgumentParser:
     pub = sub.add_parser("publish", help="publish one history day to the serving store")
     pub.add_argument("--day", required=True)
 
+    for gated in (snap, pub):
+        gated.add_argument("--require-loads", action="store_true", help="fail unless the day's users and sales are loaded")
+
     ref = sub.add_parser("refresh", help="both loads, the snapshot and publication of one day")
     ref.add_argument("--day", required=True)
 
@@ -85,6 +88,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             raise SystemExit("--serving is required for this command")
         return SnapshotStore(spark, args.serving)
 
+    if getattr(args, "require_loads", False):
+        jobs.require_loads(source, (warehouse.rows(USERS_SPEC), warehouse.rows(SALES_SPEC)), args.day)
     if args.command == "load":
         last = args.last or args.first
         rows = jobs.source_rows(source, args.table, args.first, last)

@@ -11,11 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierline.functions.timeops import Day, as_date, date_lit, days_in, raw_in_closed_window
+from tierline.functions.tiers import discount
+from tierline.functions.timeops import Day, as_date, cut_to_second, date_lit, days_in, raw_in_closed_window
 from tierline.operators.history import day_content, keep_latest, key_check
 from tierline.operators.ltv import history as ltv_history
 from tierline.operators.ltv import snapshot
-from tierline.schemas import HISTORY_SPEC, SALES_SPEC, SERVING, USERS_SPEC, TableSpec, conform
+from tierline.schemas import HISTORY_SPEC, SALES_SPEC, USERS_SPEC, TableSpec, conform
 from tierline.sources.warehouse import Warehouse
 
 
@@ -31,6 +32,10 @@ class DuplicateKeyError(PublicationError):
     """A user id is null, or keeps two different latest rows, on the day to publish."""
 
 
+class MissingLoadError(RuntimeError):
+    """The warehouse lacks a day's load that the source has rows for."""
+
+
 # -- loads ----------------------------------------------------------------------------
 def extract_window(rows: DataFrame, spec: TableSpec, first_day: Day, last_day: Day) -> DataFrame:
     """Source rows whose time, cut to whole seconds, lies in the closed window.
@@ -122,6 +127,7 @@ def compact_history(warehouse: Warehouse, first_day: Day, last_day: Day) -> None
     Reruns that append leave older copies behind; readers skip them, but every scan
     still pays for them. The latest rows are staged before the days are rewritten.
     """
+    warehouse.finish_replacements(HISTORY_SPEC)
     rows = warehouse.rows_on_days(HISTORY_SPEC, first_day, last_day)
     warehouse.replace_days(HISTORY_SPEC, keep_latest(rows), first_day, last_day)
 
@@ -138,9 +144,13 @@ def repair_day(warehouse: Warehouse, source, day: Day, last_day: Day, run_time:
 
 # -- publication ---------------------------------------------------------------------------
 def publication_rows(history: DataFrame, day: Day) -> DataFrame:
-    """The serving rows of day ``D``: its current history rows, renamed."""
+    """The serving rows of day ``D``: its current history rows, with each class's discount."""
     return day_content(history, day).select(
-        "user_id", date_lit(day).alias("stat_date"), "ltv", "user_class"
+        "user_id",
+        date_lit(day).alias("stat_date"),
+        "ltv",
+        "user_class",
+        discount(F.col("user_class")).alias("discount_pct"),
     )
 
 
@@ -171,9 +181,12 @@ def check_publishable(history: DataFrame, day: Day) -> None:
 
 
 def publish(history: DataFrame, day: Day, store) -> None:
-    """Make the serving store equal to day ``D`` of the history, or fail leaving it unchanged."""
+    """Make the serving store equal to day ``D`` of the history, or fail leaving it unchanged.
+
+    The store's schema says whether discounts are published beside the classes.
+    """
     check_publishable(history, day)
-    store.replace(publication_rows(history, day).select(*[f.name for f in SERVING.fields]), as_date(day))
+    store.replace(publication_rows(history, day).select(*store.schema.names), as_date(day))
 
 
 # -- daily refresh ---------------------------------------------------------------------------
@@ -189,3 +202,60 @@ def replay(warehouse: Warehouse, source, store, first_day: Day, last_day: Day, r
     """Run the daily refresh for every day of the range in order, as a catch-up would."""
     for i, day in enumerate(days_in(first_day, last_day)):
         daily_refresh(warehouse, source, store, day, run_time + dt.timedelta(seconds=i))
+
+
+# -- gated runs --------------------------------------------------------------------------------
+def _days_with_rows(rows: DataFrame, first_day: Day, last_day: Day) -> set[dt.date]:
+    """Days of the range that have a row at another time than midnight, which two loads share."""
+    time = cut_to_second(F.col("created_at"))
+    inside = rows.where(raw_in_closed_window(F.col("created_at"), first_day, last_day)).select(time.alias("time"))
+    day = F.to_date("time")
+    found = inside.where(F.col("time") > day.cast("timestamp_ntz")).select(day.alias("day")).distinct()
+    return {r["day"] for r in found.collect()}  # at most one row a day
+
+
+def load_status(source, inputs: Inputs, first_day: Day, last_day: Day) -> list[tuple[dt.date, bool, bool]]:
+    """For each day, whether its users and its sales are loaded: the warehouse has some, or the source none."""
+    missing = []
+    for table, rows in zip(("users", "sales"), inputs):
+        there = _days_with_rows(source_rows(source, table, first_day, last_day), first_day, last_day)
+        missing.append(there - _days_with_rows(rows, first_day, last_day))
+    return [(day, day not in missing[0], day not in missing[1]) for day in days_in(first_day, last_day)]
+
+
+def require_loads(source, inputs: Inputs, day: Day) -> None:
+    """Raise unless the day's users and sales are loaded; call it before a snapshot or publication."""
+    _, users, sales = load_status(source, inputs, day, day)[0]
+    missing = [name for name, found in (("users", users), ("sales", sales)) if not found]
+    if missing:
+        raise MissingLoadError(f"not loaded for {as_date(day)}: {', '.join(missing)}")
+
+
+def gated_runs(
+    warehouse: Warehouse, source, store, first_day: Day, last_day: Day, run_time: dt.datetime, inputs: Inputs | None = None
+) -> DataFrame:
+    """Snapshot and publish the days of the range in order, up to the first whose loads are incomplete.
+
+    Returns one row per day: what is loaded, whether the day was ``done`` or ``held``,
+    and the users and total LTV of its snapshot.
+    """
+    inputs = inputs or (warehouse.rows(USERS_SPEC), warehouse.rows(SALES_SPEC))
+    status, going = [], True
+    for day, users, sales in load_status(source, inputs, first_day, last_day):
+        going = going and users and sales
+        status.append((day, users, sales, "done" if going else "held"))
+    done = [day for day, *_, state in status if state == "done"]
+    spark = warehouse.spark
+    report = spark.createDataFrame(status, "day date, users_loaded boolean, sales_loaded boolean, status string")
+    if not done:
+        return report.withColumns({"users": F.lit(None).cast("bigint"), "total_ltv": F.lit(None).cast("bigint")})
+    # One job computes the snapshots of all complete days.
+    write_history(warehouse, done[0], done[-1], run_time, inputs=inputs)
+    for day in done:
+        publish(warehouse.rows_on_days(HISTORY_SPEC, day, day), day, store)
+    totals = (
+        warehouse.rows_on_days(HISTORY_SPEC, done[0], done[-1])
+        .groupBy(F.col("execution_day").alias("day"))
+        .agg(F.count("*").alias("users"), F.sum("ltv").alias("total_ltv"))
+    )
+    return report.join(totals, "day", "left")

@@ -11,6 +11,7 @@ load, rewrite and publish without touching the originals.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tierline.schemas import HISTORY, HISTORY_SPEC, SALES, SALES_SPEC, SERVING, USERS, USERS_SPEC
 from tierline.session import new_run_id, prepare, scratch
@@ -55,9 +56,9 @@ class Workspace:
             self._warehouse.create(spec, self.tables.read(table, schema))
         return self._warehouse
 
-    def serving(self, seeded: bool = True) -> SnapshotStore:
+    def serving(self, seeded: bool = True, schema: StructType = SERVING) -> SnapshotStore:
         """The run's serving store, holding the folder's published snapshot."""
-        store = SnapshotStore(self.spark, f"{self.root}/serving")
+        store = SnapshotStore(self.spark, f"{self.root}/serving", schema)
         if seeded:
-            store.replace(self.tables.read("serving_ltv", SERVING))
+            store.replace(self.tables.read("serving_ltv", schema))
         return store

@@ -57,6 +57,9 @@ SERVING = T.StructType(
     ]
 )
 
+# The published snapshot with each user's discount percentage beside the class.
+SERVING_DISCOUNTS = T.StructType([*SERVING.fields, T.StructField("discount_pct", T.IntegerType())])
+
 # Stored in place of a missing birthday.
 MISSING_TIME = dt.datetime(1970, 1, 1, 0, 0, 0)
 

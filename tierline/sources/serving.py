@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierline.schemas import SERVING, declared
 from tierline.session import new_run_id
@@ -28,8 +29,9 @@ COMMIT_SCHEMA = "seq bigint, snapshot string, run_id string, stat_date date, com
 class SnapshotStore:
     """Versioned Parquet snapshots under ``root`` with an append-only commit log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = SERVING):
         self.spark = spark
+        self.schema = schema
         self.root = root.rstrip("/")
 
     @property
@@ -37,7 +39,7 @@ class SnapshotStore:
         return f"{self.root}/_commits"
 
     def _latest(self):
-        rows = self.publications().orderBy(F.col("seq").desc()).limit(1).collect()
+        rows = self.publications().orderBy(F.desc("seq"), F.desc("committed_at"), F.desc("run_id")).limit(1).collect()
         return rows[0] if rows else None
 
     def publications(self) -> DataFrame:
@@ -57,8 +59,8 @@ class SnapshotStore:
         """The current snapshot (an empty table before the first publication)."""
         path = self.current_path()
         if path is None:
-            return self.spark.createDataFrame([], SERVING)
-        return declared(self.spark.read.schema(SERVING).parquet(path), SERVING)
+            return self.spark.createDataFrame([], self.schema)
+        return declared(self.spark.read.schema(self.schema).parquet(path), self.schema)
 
     def replace(self, rows: DataFrame, stat_date: dt.date | None = None) -> str:
         """Publish ``rows`` as the new snapshot; returns the snapshot folder."""
@@ -66,7 +68,7 @@ class SnapshotStore:
         seq = 0 if latest is None else latest["seq"] + 1
         run_id = new_run_id()
         path = f"{self.root}/snapshots/{seq:08d}-{run_id}"
-        declared(rows, SERVING).write.mode("errorifexists").parquet(path)
+        declared(rows, self.schema).write.mode("errorifexists").parquet(path)
         record = [(seq, path, run_id, stat_date, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         # The commit record is one small file; it appears only when its write commits.
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._commits)
@@ -90,6 +92,7 @@ class JdbcStore:
         properties: dict | None = None,
         batch_size: int = 100_000,
         writers: int = 8,
+        schema: T.StructType = SERVING,
     ):
         self.url = url
         self.table = table
@@ -97,18 +100,19 @@ class JdbcStore:
         self.properties = dict(properties or {})
         self.batch_size = batch_size
         self.writers = writers
+        self.schema = schema
 
     def read(self, spark: SparkSession) -> DataFrame:
         return declared(
             spark.read.option("preferTimestampNTZ", "true").jdbc(self.url, self.table, properties=self.properties),
-            SERVING,
+            self.schema,
         )
 
     def stage_name(self, run_id: str) -> str:
         return f"{self.table}_stage_{run_id}"
 
     def swap_statements(self, stage: str) -> list[str]:
-        cols = ", ".join(f.name for f in SERVING.fields)
+        cols = ", ".join(f.name for f in self.schema.fields)
         return [f"DELETE FROM {self.table}", f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {stage}"]
 
     def _execute(self, statements: list[str], transactional: bool) -> None:
@@ -134,7 +138,7 @@ class JdbcStore:
         self._execute([f"DROP TABLE IF EXISTS {stage}"], transactional=False)
         try:
             (
-                declared(rows, SERVING)
+                declared(rows, self.schema)
                 .repartition(self.writers)
                 .write.option("batchsize", self.batch_size)
                 .option("createTableColumnTypes", "user_class VARCHAR(8)")

@@ -9,15 +9,17 @@ sort keys inside every partition.
 Parquet tables cannot delete rows in place, so a window replace rewrites only the
 partitions the window touches:
 
-1. stage the incoming slice in a per-run staging table, so the source is read once;
-2. union it with the surviving rows of the touched partitions and overwrite those
-   partitions dynamically (untouched partitions are never read or written);
-3. overwrite with nothing, and drop, every touched partition left without rows,
-   and remove a month left without any day;
+1. stage the new content of those partitions, surviving and incoming rows, in a
+   per-run staging table that names its target;
+2. overwrite the partitions from it dynamically (untouched partitions are never read
+   or written);
+3. overwrite with nothing, and drop, every touched partition left without rows, a
+   month without any day at once;
 4. drop the staging table.
 
-The call returns only when the rewrite has committed. One writer per table at a
-time is assumed, as for any Parquet table.
+The call returns only when the rewrite has committed. If it is interrupted after the
+first step, the staged table stays, and the next replace of the same table finishes it
+first (also from another session, if the catalog is a lasting one). One writer per table at a time is assumed, as for any Parquet table.
 """
 
 from __future__ import annotations
@@ -229,18 +231,31 @@ class Warehouse:
         it from the window bounds, never from the data.
         """
         name = name or spec.name
-        staged = self.stage(incoming.select(*spec.columns), label)
-        try:
-            survivors = (
-                self.read(name)
-                .where(partition_predicate(spec, parts))
-                .where(~F.coalesce(doomed, F.lit(False)))
-                .select(*spec.columns)
-            )
-            new_rows = survivors.unionByName(self.spark.table(staged))
-            self._overwrite_partitions(spec, new_rows, parts, name)
-        finally:
-            self.drop_stage(staged)
+        self.finish_replacements(spec, name)
+        survivors = (
+            self.read(name)
+            .where(partition_predicate(spec, parts))
+            .where(~F.coalesce(doomed, F.lit(False)))
+            .select(*spec.columns)
+        )
+        staged = self.stage(survivors.unionByName(incoming.select(*spec.columns)), label)
+        listed = ",".join("/".join(map(str, p)) for p in parts)
+        self.spark.sql(f"ALTER TABLE {staged} SET TBLPROPERTIES ('replaces' = '{name}', 'partitions' = '{listed}')")
+        self._swap(spec, staged, parts, name)
+
+    def _swap(self, spec: TableSpec, staged: str, parts: Sequence[Partition], name: str) -> None:
+        self._overwrite_partitions(spec, self.spark.table(staged), parts, name)
+        self.drop_stage(staged)
+
+    def finish_replacements(self, spec: TableSpec, name: str | None = None) -> None:
+        """Complete every replace of the table that was interrupted after its new rows were staged."""
+        name = name or spec.name
+        for row in self.spark.sql(f"SHOW TABLES IN `{self.staging}` LIKE '{name}_*'").collect():
+            staged = f"`{self.staging}`.`{row['tableName']}`"
+            kept = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {staged}").collect()}
+            if kept.get("replaces") == name:
+                parts = [tuple(map(int, p.split("/"))) for p in kept["partitions"].split(",")]
+                self._swap(spec, staged, parts, name)
 
     def replace_window(
         self, spec: TableSpec, incoming: DataFrame, first_day: Day, last_day: Day, name: str | None = None
@@ -286,8 +301,7 @@ class Warehouse:
         # Partitions that will still hold rows: one pass over the time column only.
         filled = {tuple(r) for r in keyed.select(*spec.partition_cols).distinct().collect()}
         # Dynamic overwrite writes the new files aside and swaps in only the partitions
-        # that received rows, after every task has finished; until then the survivors
-        # it reads stay in place, so a retried task reads the same input again.
+        # that received rows, after every task has finished.
         (
             clustered(keyed, spec)
             .select(*spec.columns, *spec.partition_cols)
@@ -303,17 +317,15 @@ class Warehouse:
         present = set(self.partition_values(name))
         emptied = sorted(p for p in set(parts) if p in present and p not in filled)
         if emptied:
-            self._clear(spec, target, emptied)
-            if spec.grain == "day":
-                left = {p[0] for p in self.partition_values(name)}
-                months = sorted({p[0] for p in emptied} - left)
-                self._clear(spec, target, [(m,) for m in months], drop=False)
+            whole = {p[0] for p in emptied} - {p[0] for p in present - set(emptied)}
+            single = [p for p in emptied if p[0] not in whole]
+            self._clear(spec, target, [(m,) for m in sorted(whole)] + single)
+            drops = ", ".join(f"PARTITION ({_spec_sql(spec, p)})" for p in emptied)
+            self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {drops}")
             self.spark.sql(f"REFRESH TABLE {target}")
 
-    def _clear(self, spec: TableSpec, target: str, parts: Sequence[Partition], drop: bool = True) -> None:
-        """Remove partitions: a static overwrite with no rows deletes their files."""
-        if not parts:
-            return
+    def _clear(self, spec: TableSpec, target: str, parts: Sequence[Partition]) -> None:
+        """Delete the files of partitions, or of whole months, by a static overwrite with no rows."""
         empty_view = f"_empty_{new_run_id()}"
         self.spark.createDataFrame([], spec.schema).createOrReplaceTempView(empty_view)
         mode_key = "spark.sql.sources.partitionOverwriteMode"
@@ -326,8 +338,6 @@ class Warehouse:
                 clause = ", ".join([_spec_sql(spec, part)] + [f"`{c}`" for c in rest])
                 cols = ", ".join([f"`{c}`" for c in spec.columns] + [f"CAST(NULL AS INT) AS `{c}`" for c in rest])
                 self.spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({clause}) SELECT {cols} FROM {empty_view}")
-                if drop:
-                    self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({_spec_sql(spec, part)})")
         finally:
             self.spark.conf.set(mode_key, mode)
             self.spark.catalog.dropTempView(empty_view)
@@ -345,10 +355,7 @@ def clustered(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Range partitioning spreads a heavy month or day over many tasks instead of
     sending it to one, and each written file holds a contiguous, sorted key range.
-    The task count is fixed at ``spark.sql.shuffle.partitions`` so that run-time
-    coalescing cannot fold the write into a few tasks; size that setting to the
-    data written.
+    Spark merges small neighbouring ranges at run time, so a small write leaves few files.
     """
     keys = [*spec.partition_cols, *spec.sort_keys]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    return rows.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
