@@ -11,7 +11,7 @@ import xxhash
 from tierline.llm.components import connected_components
 from tierline.llm.embedding_dedup import linked_vectors
 from tierline.llm.simhash_dedup import fingerprint, simhash_groups
-from tierline.llm.substring_dedup import repeated_passages, without_repeats
+from tierline.llm.substring_dedup import SHINGLE, _split_shingles, _verified, repeated_passages, without_repeats
 
 DOCS = "doc_id bigint, text string, key string"
 
@@ -114,6 +114,24 @@ def test_repeated_passages_are_found_and_short_ones_left(spark):
     assert spans[4][0] <= 9 and spans[4][1] == 129
 
 
+@pytest.mark.parametrize("size", [50, 51, 60, 70, 83, 95])
+def test_a_passage_with_one_word_changed_anywhere_is_found_whole(size):
+    passage = words(3, size)
+    for at in range(size):
+        changed = passage[:at] + ["other"] + passage[at + 1 :]
+        a, b = _split_shingles([" ".join(words(20, 40) + changed + words(21, 60)), " ".join(words(22, 70) + passage + words(23, 30))])
+        (start, end, found), = _verified(a, b, 50, 0.8)
+        assert found >= 0.8 and end - start >= 50
+        assert start <= 40 + (at < SHINGLE) * (at + 1) and end >= 40 + size - (size - at <= SHINGLE) * (size - at)
+        assert start >= 35 and end <= 45 + size
+
+
+def test_passages_that_lie_apart_in_the_earlier_text_are_each_found():
+    one, two = words(4, 60), words(5, 80)
+    a, b = _split_shingles([" ".join(one + two), " ".join(two + words(24, 90) + one)])
+    assert sorted((start, end) for start, end, _ in _verified(a, b, 50, 0.8)) == [(0, 60), (60, 140)]
+
+
 def test_cutting_repeats_keeps_every_row_and_the_first_passage(spark):
     table = passages_table(spark)
     before = {r.doc_id: r.text for r in table.collect()}

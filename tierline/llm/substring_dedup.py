@@ -162,12 +162,17 @@ def _matches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pairs(kept)[0]
 
 
-def _best(hits: np.ndarray, share: float) -> tuple[int, int]:
-    """The stretch of ``hits`` in which most are true: each miss costs what keeps ``share`` of them true."""
-    gain = np.concatenate([[0.0], np.cumsum(np.where(hits, 1 - share, -share))])
-    rise = gain - np.minimum.accumulate(gain)
-    end = int(rise.argmax())
-    return int(gain[: end + 1].argmin()), end
+def _longest(hits: np.ndarray, share: float, span: int) -> tuple[int, int]:
+    """The longest stretch of ``hits`` of which ``share`` are true, without misses at its ends beyond ``span``."""
+    gain = np.concatenate([[0.0], np.cumsum(np.where(hits, 1 - share, -share))]) + 1e-9 * np.arange(len(hits) + 1)
+    starts = np.searchsorted(-np.minimum.accumulate(gain), -gain)
+    end = int((np.arange(len(gain)) - starts).argmax())
+    start = int(starts[end])
+    true = np.flatnonzero(hits[start:end]) + start
+    if not len(true):
+        return 0, 0
+    first = max(start, min(int(true[0]), end - span))
+    return first, min(end, max(int(true[-1]) + 1, first + span))
 
 
 def _split_shingles(texts: list[str]) -> list[np.ndarray]:
@@ -180,19 +185,39 @@ def _split_shingles(texts: list[str]) -> list[np.ndarray]:
 
 def _verified(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> Iterator[tuple[int, int, float]]:
     """First word, end and similarity of the passages of text ``a`` that ``b`` has too, from their shingles."""
-    share = 2 * similarity / (1 + similarity)
-    hits = np.isin(a, b)
-    while hits.sum() >= share * (least - SHINGLE + 1) - 1:
-        start, end = _best(hits, share)
-        hits[start:end] = False
-        if end - start + SHINGLE - 1 < least:
+    share, span = 2 * similarity / (1 + similarity), least - SHINGLE + 1
+    # Shingles as places in a table, so that membership is a lookup.
+    kinds, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = places[: len(a)], places[len(a) :]
+
+    def held(part: np.ndarray) -> np.ndarray:
+        table = np.zeros(len(kinds), bool)
+        table[part] = True
+        return table
+
+    hits = held(b)[a]
+    while np.count_nonzero(hits) >= share * span - 1:
+        start, end = _longest(hits, share, span)
+        if end - start < span:
             return
-        low, high = _best(np.isin(b, a[start:end]), share)
-        x, y = np.unique(a[start:end]), np.unique(b[low:high])
-        both = np.isin(x, y, assume_unique=True).sum()
-        found = both / (len(x) + len(y) - both)
-        if found >= similarity and high - low + SHINGLE - 1 >= least:
-            yield start, end + SHINGLE - 1, float(found)
+        # What the texts share may lie apart in b, so each side is narrowed to the other's stretch.
+        first, last = start, end
+        while last - first >= span:
+            x = held(a[first:last])
+            low, high = _longest(x[b], share, span)
+            y = held(b[low:high])
+            both = hits[first:last] & y[a[first:last]]
+            if np.count_nonzero(both) < np.count_nonzero(hits[first:last]):
+                left, right = _longest(both, share, span)
+                if right - left < last - first:
+                    first, last = first + left, first + right
+                    continue
+            found = np.count_nonzero(x & y) / np.count_nonzero(x | y)
+            if found >= similarity and high - low >= span:
+                yield first, last + SHINGLE - 1, float(found)
+            break
+        start, end = (first, last) if last > first else (start, end)
+        hits[start:end] = False
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float = 0.8, hashes: int = 4) -> DataFrame:
