@@ -108,6 +108,7 @@ class Examples:
             return self.prior
         numbers, cosines = self.nearest(counts, k)
         votes = cosines * self.votes[numbers]
+        doubt *= self.votes.min()  # a few toxic labels among many clean ones make every toxic vote small
         return float((votes @ self.toxic[numbers] + doubt * self.prior) / (votes.sum() + doubt))
 
 
@@ -178,7 +179,8 @@ def score(
 ) -> DataFrame:
     """Append ``column``, from 0 to 1 for a toxic text, to the columns of ``docs``.
 
-    ``doubt`` is the weight of the share of toxic examples against the neighbours' votes.
+    ``doubt`` is the weight of the share of toxic examples against the neighbours' votes,
+    relative to an example of the rarer label.
     Null and empty texts, and texts without a telling term, get that share. Repeated rows
     are scored alike; an empty table gives no rows.
     """
