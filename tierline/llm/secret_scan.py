@@ -90,7 +90,7 @@ def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
     """Append ``base`` and ``extra`` to ``docs`` (text): spans of known formats, and random strings.
 
     Both are arrays of (start, rank, end, match), counted in code points, in order of start
-    and of the kind's place in ``KINDS``. ``extra`` never overlaps ``base``.
+    and of the kind's place in ``KINDS``. ``extra`` has no span that ``base`` covers fully.
 
     A null text counts as empty and has no spans. Rows and other columns stay as they are;
     columns called base or extra are replaced.
@@ -104,10 +104,11 @@ def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
         least = F.when(s["match"].rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(TOKEN_BITS)
         return ~s["match"].rlike(allowed) & (most_entropy(s["match"]) >= least)
 
-    def apart(s: Column) -> Column:
-        return ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    def uncovered(s: Column) -> Column:
+        further = lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at)
+        return F.aggregate("base", s["start"], further) < s["end"]
 
-    extra = F.filter(spans(text, CANDIDATE, "entropy"), lambda s: apart(s) & random(s))
+    extra = F.filter(spans(text, CANDIDATE, "entropy"), lambda s: uncovered(s) & random(s))
     return docs.withColumn("base", base).withColumn("extra", extra)
 
 
