@@ -28,8 +28,11 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
     r"|^sha(256|384|512)-|(?i)example|placeholder|^[A-Za-z_-]+$|^[0-9_+/=-]+$"
 )
-# Bits of entropy a window must reach: hexadecimal characters can't exceed 4, others log2(window).
-HEX_BITS, TOKEN_BITS, WINDOW = 3.4, 3.9, 20
+WINDOW = 20
+# Bits of entropy a window must reach, by the characters of the string: about 98 % of random
+# strings as long as the window do. Separators also join words, so other strings need more.
+CLASS_BITS = (("^[0-9a-fA-F]+$", 2.94), ("^([A-Z0-9]+|[a-z0-9]+)=*$", 3.4), ("^[A-Za-z0-9]+=*$", 3.68))
+TOKEN_BITS = 3.9
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -101,7 +104,7 @@ def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
     )
 
     def random(s: Column) -> Column:
-        least = F.when(s["match"].rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(TOKEN_BITS)
+        least = F.coalesce(*(F.when(s["match"].rlike(chars), bits) for chars, bits in CLASS_BITS), F.lit(TOKEN_BITS))
         return ~s["match"].rlike(allowed) & (most_entropy(s["match"]) >= least)
 
     def uncovered(s: Column) -> Column:
