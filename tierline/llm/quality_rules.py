@@ -4,7 +4,8 @@ Every text is described by a few statistics. For each language and source, the m
 covariance of the half to three quarters of texts that lie closest together are estimated
 (minimum covariance determinant): starting from medians, the closest texts are chosen by
 their Mahalanobis distance and the estimates are renewed from them. Texts too far from the
-final estimates are rejected. Everything is built from SQL functions.
+final estimates are rejected. Groups too small for estimates of their own are judged by
+those of their language, or of all texts. Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 8
 GROUP = ("lang", "source")
+# Estimates are made for each language and source (level 0), each language (1) and all texts (2).
+POOL = ("level", "pool_lang", "pool_source")
 
 # Statistics on scales where ordinary texts are spread evenly, and the least spread each
 # is taken to have, so that a statistic that is zero nearly everywhere stays harmless.
@@ -80,9 +83,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _estimates(rows: DataFrame, names: list[str], weight: Column) -> DataFrame:
-    """Mean (m_i) and Cholesky factor of the covariance (l_i_j) of each group, from rows where ``weight`` holds."""
+    """Mean (m_i) and Cholesky factor of the covariance (l_i_j) of each pool, from rows where ``weight`` holds."""
     held = rows.where(weight)
-    out = held.groupBy(*GROUP).agg(
+    out = held.groupBy(*POOL).agg(
         *(F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)),
         *(F.covar_pop(x, names[j]).alias(f"s_{i}_{j}") for i, x in enumerate(names) for j in range(i + 1)),
     )
@@ -99,10 +102,21 @@ def _estimates(rows: DataFrame, names: list[str], weight: Column) -> DataFrame:
     return out.drop(*(f"s_{i}_{j}" for i in range(len(names)) for j in range(i + 1)))
 
 
+def _pool(level: int) -> Column:
+    """The pool of a row at ``level``."""
+    lang, source = (F.col(c) if level < limit else F.lit(None).cast("string") for c, limit in zip(GROUP, (2, 1)))
+    return F.struct(F.lit(level).alias("level"), lang.cast("string").alias("pool_lang"), source.cast("string").alias("pool_source"))
+
+
+def _joined(rows: DataFrame, pools: DataFrame, how: str) -> DataFrame:
+    """``rows`` with the columns that ``pools`` has for their pool."""
+    same = [rows[c].eqNullSafe(pools[c]) for c in POOL]
+    return rows.join(pools, same[0] & same[1] & same[2], how).drop(*(pools[c] for c in POOL))
+
+
 def _distances(rows: DataFrame, groups: DataFrame, names: list[str]) -> DataFrame:
-    """Append ``distance``, the squared Mahalanobis distance of each row from its group's estimates."""
-    same = [rows[c].eqNullSafe(groups[c]) for c in GROUP]
-    out = rows.join(groups, same[0] & same[1], "left").drop(*(groups[c] for c in GROUP))
+    """Append ``distance``, the squared Mahalanobis distance of each row from its pool's estimates."""
+    out = _joined(rows, groups, "left")
     total = F.lit(0.0)
     for i, x in enumerate(names):
         left = F.col(x) - F.col(f"m_{i}")
@@ -122,7 +136,8 @@ def judge(docs: DataFrame, core: float = 0.75, rounds: int = 2, cutoff: float =
     that lies closest together, chosen anew in each of ``rounds`` rounds.
 
     Null languages and sources form groups of their own. A group under ``least_rows`` rows
-    rejects nothing by distance. Null texts count as empty, repeated rows are judged
+    is judged by the estimates of its language, and those of all texts if the language has
+    fewer rows, too. Null texts count as empty, repeated rows are judged
     alike, other columns are ignored, and an empty table gives no rows.
     """
     spark, folder = docs.sparkSession, scratch(docs.sparkSession, "quality")
@@ -134,21 +149,29 @@ def judge(docs: DataFrame, core: float = 0.75, rounds: int = 2, cutoff: float =
     rows = rows.withColumns({x: make() for x, (make, _) in TRANSFORMED.items()})
 
     sound = ~F.col("base_failed")
-    middle = rows.where(sound).groupBy(*GROUP).agg(*(F.percentile_approx(x, 0.5).alias(f"m_{i}") for i, x in enumerate(names)))
+    pooled = rows.where(sound).withColumn("pool", F.explode(F.array(*map(_pool, range(3))))).select("*", "pool.*").drop("pool")
+    middle = pooled.groupBy(*POOL).agg(*(F.percentile_approx(x, 0.5).alias(f"m_{i}") for i, x in enumerate(names)))
     flat = {f"l_{i}_{j}": F.lit(TRANSFORMED[x][1] if i == j else 0.0) for i, x in enumerate(names) for j in range(i + 1)}
     groups = middle.withColumns(flat)
     for _ in range(rounds):
-        far = _distances(rows.where(sound), groups, names)
-        limits = far.groupBy(*GROUP).agg(F.percentile_approx("distance", core).alias("limit"))
-        near = far.join(limits, far["lang"].eqNullSafe(limits["lang"]) & far["source"].eqNullSafe(limits["source"]))
-        near = near.drop(*(limits[c] for c in GROUP))
-        groups = _estimates(near, names, F.col("distance") <= F.col("limit"))
+        far = _distances(pooled, groups, names)
+        limits = far.groupBy(*POOL).agg(F.percentile_approx("distance", core).alias("limit"))
+        groups = _estimates(_joined(far, limits, "inner"), names, F.col("distance") <= F.col("limit"))
         groups.write.parquet(step := scratch(spark, "quality-groups"))
         groups = spark.read.parquet(step)
-    sizes = rows.where(sound).groupBy(*GROUP).agg(F.count("*").alias("n")).where(F.col("n") >= least_rows)
-    groups = groups.join(sizes, [groups[c].eqNullSafe(sizes[c]) for c in GROUP], "left_semi")
+    sizes = pooled.groupBy(*POOL).agg(F.count("*").alias("n")).where(F.col("n") >= least_rows)
+    sizes.write.parquet(step := scratch(spark, "quality-sizes"))
+    large = spark.read.parquet(step)
+    # The narrowest pool that is large enough judges a row.
+    for level in (0, 1):
+        known = large.where(F.col("level") == level).select(*(F.col(c).alias(f"_{c}") for c in POOL))
+        pool = _pool(level)
+        same = pool["pool_lang"].eqNullSafe(known["_pool_lang"]) & pool["pool_source"].eqNullSafe(known["_pool_source"])
+        rows = rows.join(known, same, "left").withColumn(f"large_{level}", F.col("_level").isNotNull()).drop(*known.columns)
+    judge_by = F.when(F.col("large_0"), _pool(0)).when(F.col("large_1"), _pool(1)).otherwise(_pool(2))
+    rows = rows.withColumn("pool", judge_by).select("*", "pool.*").drop("pool", "large_0", "large_1")
     kept = sound & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
-    return _distances(rows, groups, names).withColumn("kept", kept).drop(*names)
+    return _distances(rows, groups, names).withColumn("kept", kept).drop(*names, *POOL)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
