@@ -73,12 +73,16 @@ def _ring_cuts(longest: int):
     return cut
 
 
+def _reach(letters: Column, lengths: Sequence[int]) -> Column:
+    """The longest gram allowed between words of which the shorter has ``letters``; 0 if none is."""
+    return F.greatest(F.lit(0), *[F.when(letters >= size, size).otherwise(0) for size in lengths])
+
+
 def _rare_grams(words: DataFrame, lengths: Sequence[int], enough: int) -> DataFrame:
-    """``id``, ``letters`` and ``gram``: the grams by which each word (id, word) must meet a near one.
+    """``id``, ``reach`` and ``grams``: the grams by which each word (id, word) must meet a near one.
 
-    ``letters`` is the length of the shorter word of the pair. A gram may not be longer than
-    that, so every word is listed for pairs with a word as long or longer, and for pairs with
-    one a letter shorter.
+    A gram may not be longer than the shorter word of a pair. ``reach`` is the longest allowed,
+    and a word for which it depends on the other word's length has two rows.
     """
     ahead = words.mapInPandas(_ring_cuts(lengths[-1]), "id bigint, own int, ahead string")
     # One shuffle by the shortest gram serves all counts; the finest comes first, as its order serves the rest.
@@ -89,22 +93,22 @@ def _rare_grams(words: DataFrame, lengths: Sequence[int], enough: int) -> DataFr
         same = Window.partitionBy(*[f"gram{size}" for size in lengths[:i]])
         counted = counted.withColumn(f"n{lengths[i - 1]}", F.count("*").over(same))
 
-    def chosen(letters: Column) -> Column:
-        """The shortest gram that few words have, or else the longest there is."""
-        fits = [F.struct(F.col(f"n{size}").alias("n"), F.col(f"gram{size}").alias("gram")) for size in lengths]
+    def side(reach: Column) -> Column:
+        """The shortest gram that few words have, or else the longest allowed."""
+        fits = [F.struct(reach.alias("reach"), F.col(f"n{size}").alias("n"), F.col(f"gram{size}").alias("gram")) for size in lengths]
         pick = fits[0]
         for size, fit in zip(lengths[1:], fits[1:]):
-            pick = F.when((pick["n"] > enough) & (letters >= size), fit).otherwise(pick)
+            pick = F.when((pick["n"] > enough) & (reach >= size), fit).otherwise(pick)
         return pick
 
-    sides = [F.struct(c.alias("letters"), chosen(c).alias("pick")) for c in (F.col("own"), F.col("own") - 1)]
-    picked = counted.select("id", F.explode(F.array(*sides)).alias("side")).select("id", "side.*").where(F.col("letters") >= lengths[0])
-    grams = picked.groupBy("id", "letters").agg(
-        F.array_sort(F.collect_list("pick")).alias("picks"),  # a gram for each letter of one word
-        F.max(F.char_length("pick.gram")).alias("changed"),
+    sides = F.array_distinct(F.array(*[side(_reach(letters, lengths)) for letters in (F.col("own"), F.col("own") - 1)]))
+    picked = counted.select("id", F.inline(sides)).where("reach > 0")
+    grams = picked.groupBy("id", "reach").agg(
+        F.array_sort(F.collect_list(F.struct("n", "gram"))).alias("picks"),  # a gram for each letter of one word
+        F.max(F.char_length("gram")).alias("changed"),
     )
     rarest = F.slice("picks", F.lit(1), F.col("changed") + 1)
-    return grams.select("id", "letters", F.explode(F.array_distinct(F.transform(rarest, lambda p: p["gram"]))).alias("gram"))
+    return grams.select("id", "reach", F.array_distinct(F.transform(rarest, lambda p: p["gram"])).alias("grams"))
 
 
 def near_words(counts: DataFrame, lengths: Sequence[int] = (5, 6, 8, 11), enough: int = 10) -> DataFrame:
@@ -114,21 +118,22 @@ def near_words(counts: DataFrame, lengths: Sequence[int] = (5, 6, 8, 11), enough
     ``lengths``; one that ``enough`` words or fewer have grows no further. Words must be
     distinct and have at least ``lengths[0]`` letters. None of the parameters changes the result.
     """
-    folder = scratch(counts.sparkSession, "near-words")
-    counts.select(F.monotonically_increasing_id().alias("id"), "word", "n", F.char_length("word").alias("own")).write.parquet(folder)
-    words = counts.sparkSession.read.parquet(folder)
-    grams = _rare_grams(words.select("id", "word"), lengths, enough)
-    listed = grams.join(words, "id")
-    short = listed.where("own = letters").select("letters", "gram", "word", "n")
-    other = listed.select("letters", "gram", F.col("word").alias("other"), F.col("n").alias("other_n"), "own")
+    spark, folder = counts.sparkSession, scratch(counts.sparkSession, "near-words")
+    counts.select(F.monotonically_increasing_id().alias("id"), "word", "n").write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    grams = _rare_grams(words.select("id", "word"), lengths, enough).join(words, "id")
+    listed = grams.select("reach", F.explode("grams").alias("gram"), "word", "n")
+    own, others = F.char_length("word"), F.char_length("other")
     near = (
-        short.join(other, ["letters", "gram"])
-        .where((F.col("own") > F.col("letters")) | (F.col("word") < F.col("other")))
-        .where(F.levenshtein("word", "other", 1) == 1)
+        listed.join(listed.select("reach", "gram", F.col("word").alias("other"), F.col("n").alias("other_n")), ["reach", "gram"])
+        .where((F.col("word") < F.col("other")) & (F.abs(own - others) <= 1))
+        .where((F.col("reach") == _reach(F.least(own, others), lengths)) & (F.levenshtein("word", "other", 1) == 1))
         .select("word", "n", "other", "other_n")
         .distinct()  # a pair may share several grams
     )
-    return near.union(near.select("other", "other_n", "word", "n"))
+    near.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    return pairs.union(pairs.select("other", "other_n", "word", "n"))
 
 
 def _roots(forms: DataFrame, folder: str) -> DataFrame:
