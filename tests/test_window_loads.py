@@ -190,9 +190,10 @@ def test_month_partitioned_sales_are_sorted_within_each_month(spark):
         assert keys == sorted(keys)
 
 
-def test_interrupted_replace_is_finished_by_the_next_one(spark, scratch, monkeypatch):
+def _cut_off_load(spark, scratch, monkeypatch, run):
+    """A warehouse whose load of 2 April broke off in the middle of the swap, taking 3 April along."""
     start = [(1, 1, ts("2024-04-02 06:00:00"), 1, 1), (2, 2, ts("2024-04-03 06:00:00"), 1, 1)]
-    wh = Warehouse(spark, f"{scratch}/wh", namespace="ods_cut", staging="stg_cut")
+    wh = Warehouse(spark, f"{scratch}/wh", namespace=f"ods_{run}", staging=f"stg_{run}")
     wh.create(SALES_SPEC, spark.createDataFrame(start, SALES))
     source = FrameSource(spark, [(3, 1, ts("2024-04-02 07:00:00"), 1, 5), (4, 1, ts("2024-04-05 07:00:00"), 1, 5)])
 
@@ -204,11 +205,36 @@ def test_interrupted_replace_is_finished_by_the_next_one(spark, scratch, monkeyp
         patched.setattr(wh, "_overwrite_partitions", lose_a_day)
         with pytest.raises(OSError):
             jobs.load_sales_day(wh, source, "2024-04-02")
+    return wh, source
+
+
+def test_interrupted_replace_is_finished_by_the_next_one(spark, scratch, monkeypatch):
+    wh, source = _cut_off_load(spark, scratch, monkeypatch, "cut")
     jobs.load_sales_day(wh, source, "2024-04-05")
-    assert sorted(r["id"] for r in wh.rows(SALES_SPEC).collect()) == [2, 3, 4]
+    assert _ids(wh) == [2, 3, 4]
     assert spark.sql("SHOW TABLES IN stg_cut").count() == 0
 
 
+def test_rows_appended_after_an_interrupted_replace_stay(spark, scratch, monkeypatch):
+    wh, source = _cut_off_load(spark, scratch, monkeypatch, "late")
+    wh.append(SALES_SPEC, spark.createDataFrame([(9, 1, ts("2024-04-03 09:00:00"), 1, 7)], SALES))
+    jobs.load_sales_day(wh, source, "2024-04-05")
+    assert _ids(wh) == [2, 3, 4, 9]
+
+
+def test_a_new_catalog_finishes_an_interrupted_replace_from_the_files(spark, scratch, monkeypatch):
+    _cut_off_load(spark, scratch, monkeypatch, "old")
+    # What a session without a lasting catalog finds: the files, under names it knows nothing of.
+    for kind in ("ods", "stg"):
+        shutil.copytree(f"{scratch}/wh/{kind}_old", f"{scratch}/copy/{kind}_new")
+    wh = Warehouse(spark, f"{scratch}/copy", namespace="ods_new", staging="stg_new")
+    wh.register(SALES_SPEC)
+    assert _ids(wh) == [2, 3]
+    wh.append(SALES_SPEC, spark.createDataFrame([(9, 1, ts("2024-04-03 09:00:00"), 1, 7)], SALES))
+    wh.register(SALES_SPEC)  # finished once, not again
+    assert _ids(wh) == [2, 3, 9]
+
+
 def test_a_missing_load_stops_the_day(spark):
     source = FrameSource(spark, [(3, 1, ts("2024-04-02 07:00:00"), 1, 5), (4, 1, ts("2024-04-04 00:00:00.5"), 1, 5)])
     none = spark.createDataFrame([], USERS), spark.createDataFrame([], SALES)

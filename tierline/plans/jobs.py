@@ -12,12 +12,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.tiers import discount
-from tierline.functions.timeops import Day, as_date, cut_to_second, date_lit, days_in, raw_in_closed_window
+from tierline.functions.timeops import (
+    Day,
+    as_date,
+    cut_to_second,
+    date_lit,
+    days_in,
+    midnight,
+    raw_in_closed_window,
+)
 from tierline.operators.history import day_content, keep_latest, key_check
 from tierline.operators.ltv import history as ltv_history
 from tierline.operators.ltv import snapshot
-from tierline.schemas import HISTORY_SPEC, SALES_SPEC, USERS_SPEC, TableSpec, conform
-from tierline.sources.warehouse import Warehouse
+from tierline.schemas import (
+    HISTORY_SPEC,
+    MONTH_KEY,
+    MONTHLY_SPEND_SPEC,
+    SALES_SPEC,
+    USERS_SPEC,
+    TableSpec,
+    conform,
+)
+from tierline.sources.warehouse import Warehouse, partitions_of_days
 
 
 class PublicationError(RuntimeError):
@@ -88,6 +104,29 @@ def with_run_time(rows: DataFrame, run_time: dt.datetime) -> DataFrame:
 Inputs = tuple[DataFrame, DataFrame]
 
 
+def monthly_spend(sales: DataFrame) -> DataFrame:
+    """One row per buyer and month with the month's total, in place of the month's sales."""
+    month = F.make_date(F.floor(F.col(MONTH_KEY) / 100).cast("int"), F.col(MONTH_KEY) % 100, F.lit(1))
+    return sales.groupBy("user_id", month.cast("timestamp_ntz").alias("created_at")).agg(F.sum("amount").alias("amount"))
+
+
+def condensed_sales(warehouse: Warehouse, first_day: Day, last_day: Day) -> DataFrame:
+    """``user_id``, ``created_at`` and ``amount`` of all sales before ``last_day``.
+
+    Months before that of ``first_day`` come as monthly sums, which the warehouse keeps. For
+    snapshots from ``first_day`` on that makes no difference, and each reads at most a month's
+    sales before its first day, however long the history of sales.
+    """
+    warehouse.add_sums(SALES_SPEC, MONTHLY_SPEND_SPEC, first_day, monthly_spend)
+    start, last = as_date(first_day).replace(day=1), as_date(last_day)
+    columns = ["user_id", "created_at", "amount"]
+    sums = warehouse.rows(MONTHLY_SPEND_SPEC).where(F.col("created_at") < midnight(start))
+    if last == start:
+        return sums.select(*columns)
+    recent = warehouse.rows_on_days(SALES_SPEC, start, last - dt.timedelta(days=1))
+    return sums.select(*columns).union(recent.select(*columns))
+
+
 def write_snapshot(
     warehouse: Warehouse,
     day: Day,
@@ -96,14 +135,14 @@ def write_snapshot(
     inputs: Inputs | None = None,
 ) -> None:
     """Compute day ``D`` from the warehouse tables, or ``inputs``, and replace that day of the history."""
-    users, sales = inputs or (warehouse.rows(USERS_SPEC), warehouse.rows_before(SALES_SPEC, day))
+    users, sales = inputs or (warehouse.rows(USERS_SPEC), condensed_sales(warehouse, day, day))
     rows = with_run_time(snapshot(users, sales, day, registered_only), run_time)
     warehouse.replace_days(HISTORY_SPEC, rows, day, day)
 
 
 def append_snapshot(warehouse: Warehouse, day: Day, run_time: dt.datetime, inputs: Inputs | None = None) -> None:
     """Append a fresh snapshot of ``D`` and keep earlier copies (a rerun's effect)."""
-    users, sales = inputs or (warehouse.rows(USERS_SPEC), warehouse.rows_before(SALES_SPEC, day))
+    users, sales = inputs or (warehouse.rows(USERS_SPEC), condensed_sales(warehouse, day, day))
     warehouse.append(HISTORY_SPEC, with_run_time(snapshot(users, sales, day), run_time))
 
 
@@ -116,7 +155,7 @@ def write_history(
     inputs: Inputs | None = None,
 ) -> None:
     """Build every snapshot from ``first_day`` to ``last_day`` and replace those days."""
-    users, sales = inputs or (warehouse.rows(USERS_SPEC), warehouse.rows_before(SALES_SPEC, last_day))
+    users, sales = inputs or (warehouse.rows(USERS_SPEC), condensed_sales(warehouse, first_day, last_day))
     rows = with_run_time(ltv_history(users, sales, first_day, last_day, registered_only), run_time)
     warehouse.replace_days(HISTORY_SPEC, rows, first_day, last_day)
 
@@ -128,8 +167,9 @@ def compact_history(warehouse: Warehouse, first_day: Day, last_day: Day) -> None
     still pays for them. The latest rows are staged before the days are rewritten.
     """
     warehouse.finish_replacements(HISTORY_SPEC)
-    rows = warehouse.rows_on_days(HISTORY_SPEC, first_day, last_day)
-    warehouse.replace_days(HISTORY_SPEC, keep_latest(rows), first_day, last_day)
+    rows = keep_latest(warehouse.rows_on_days(HISTORY_SPEC, first_day, last_day))
+    parts = partitions_of_days(HISTORY_SPEC, first_day, last_day)
+    warehouse.replace_rows(HISTORY_SPEC, rows, F.lit(True), parts, f"{HISTORY_SPEC.name}_compact")
 
 
 def repair_day(warehouse: Warehouse, source, day: Day, last_day: Day, run_time: dt.datetime) -> None:
@@ -239,9 +279,9 @@ def gated_runs(
     Returns one row per day: what is loaded, whether the day was ``done`` or ``held``,
     and the users and total LTV of its snapshot.
     """
-    inputs = inputs or (warehouse.rows(USERS_SPEC), warehouse.rows(SALES_SPEC))
+    loaded = inputs or (warehouse.rows(USERS_SPEC), warehouse.rows_on_days(SALES_SPEC, first_day, last_day))
     status, going = [], True
-    for day, users, sales in load_status(source, inputs, first_day, last_day):
+    for day, users, sales in load_status(source, loaded, first_day, last_day):
         going = going and users and sales
         status.append((day, users, sales, "done" if going else "held"))
     done = [day for day, *_, state in status if state == "done"]

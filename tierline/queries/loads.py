@@ -162,7 +162,7 @@ WHERE NOT (created_at BETWEEN TIMESTAMP '2025-02-27 00:00:00' AND TIMESTAMP '202
 
 
 # Sales stored by month only, each month one key range sorted by (id, created_at).
-MONTHLY_SALES_SPEC = replace(SALES_SPEC, grain="month")
+MONTHLY_SALES_SPEC = replace(SALES_SPEC, grain="month", rollups=())
 
 
 def month_partitioned_sales(spark: SparkSession, folder: str) -> DataFrame:

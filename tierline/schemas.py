@@ -60,6 +60,16 @@ SERVING = T.StructType(
 # The published snapshot with each user's discount percentage beside the class.
 SERVING_DISCOUNTS = T.StructType([*SERVING.fields, T.StructField("discount_pct", T.IntegerType())])
 
+# What each buyer spent in a month; ``created_at`` is the month's first midnight, so that
+# snapshots can read these rows in place of the month's sales.
+MONTHLY_SPEND = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("amount", T.LongType()),
+    ]
+)
+
 # Stored in place of a missing birthday.
 MISSING_TIME = dt.datetime(1970, 1, 1, 0, 0, 0)
 
@@ -77,7 +87,8 @@ class TableSpec:
     rows inside each partition; ``fill`` gives the stored value of a missing field;
     ``cut`` lists the time columns that are stored in whole seconds. With ``grain``
     ``"day"`` each month partition is split into day sub-partitions, so that a
-    one-day load or snapshot rewrites days, not months.
+    one-day load or snapshot rewrites days, not months. ``rollups`` are the tables of
+    monthly sums over this one.
     """
 
     name: str
@@ -87,6 +98,7 @@ class TableSpec:
     fill: dict = field(default_factory=dict)
     cut: tuple[str, ...] = ()
     grain: str = "month"
+    rollups: tuple[TableSpec, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -109,6 +121,10 @@ USERS_SPEC = TableSpec(
     cut=("created_at", "birthday"),
 )
 
+MONTHLY_SPEND_SPEC = TableSpec(
+    name="monthly_spend", schema=MONTHLY_SPEND, time_col="created_at", sort_keys=("user_id",)
+)
+
 SALES_SPEC = TableSpec(
     name="sales",
     schema=SALES,
@@ -117,6 +133,7 @@ SALES_SPEC = TableSpec(
     fill={"id": 0, "user_id": 0, "branch": 0, "amount": 0},
     cut=("created_at",),
     grain="day",
+    rollups=(MONTHLY_SPEND_SPEC,),
 )
 
 HISTORY_SPEC = TableSpec(

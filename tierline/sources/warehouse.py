@@ -10,23 +10,32 @@ Parquet tables cannot delete rows in place, so a window replace rewrites only th
 partitions the window touches:
 
 1. stage the new content of those partitions, surviving and incoming rows, in a
-   per-run staging table that names its target;
+   per-run staging table, then a one-row plan beside it that names the table and the
+   partitions;
 2. overwrite the partitions from it dynamically (untouched partitions are never read
    or written);
 3. overwrite with nothing, and drop, every touched partition left without rows, a
    month without any day at once;
-4. drop the staging table.
+4. drop the plan and the staging table.
 
 The call returns only when the rewrite has committed. If it is interrupted after the
-first step, the staged table stays, and the next replace of the same table finishes it
-first (also from another session, if the catalog is a lasting one). One writer per table at a time is assumed, as for any Parquet table.
+first step, the plan stays in the staging folder, and whoever next registers, replaces
+or appends to the table finishes it first, whether or not the catalog outlives a session.
+One writer per table at a time is assumed, as for any Parquet table.
+
+Partitions that are replaced whole, such as the days of a history, are written directly.
+
+A table may have rollups: tables of sums over its months. Before a month of the table
+changes, its sums are dropped, so sums that exist are always right.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +53,8 @@ from tierline.session import new_run_id
 
 Partition = tuple[int, ...]
 
+_PLAN = "target string, staged string, partitions string, done boolean"
+
 
 def month_keys_of_days(first_day: Day, last_day: Day) -> list[int]:
     """Month keys of the calendar days from ``first_day`` to ``last_day``."""
@@ -94,6 +105,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = namespace
         self.staging = staging
+        self._staged_here: set[str] = set()
         for ns in (namespace, staging):
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{ns}` LOCATION '{self.root}/{ns}'")
 
@@ -109,8 +121,12 @@ class Warehouse:
 
     # -- create, register, read -------------------------------------------------
     def register(self, spec: TableSpec, name: str | None = None) -> None:
-        """Make an existing table folder (or a new empty one) visible in the catalog."""
+        """Make an existing table folder (or a new empty one) visible in the catalog.
+
+        A replace of the table that was cut off is finished first.
+        """
         name = name or spec.name
+        self._register_rollups(spec, name)
         # Appending no rows creates the folder of a new table and changes nothing
         # in an existing one.
         empty = with_partition_keys(self.spark.createDataFrame([], spec.schema), spec)
@@ -122,6 +138,11 @@ class Warehouse:
             f"USING parquet PARTITIONED BY ({cols}) LOCATION '{self.path(name)}'"
         )
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+        self.finish_replacements(spec, name)
+
+    def _register_rollups(self, spec: TableSpec, name: str) -> None:
+        for rollup in spec.rollups if name == spec.name else ():
+            self.register(rollup)
 
     def create(self, spec: TableSpec, rows: DataFrame, name: str | None = None) -> None:
         """Create a new table holding ``rows``, partitioned and clustered.
@@ -138,6 +159,7 @@ class Warehouse:
             .option("path", self.path(name))
             .saveAsTable(self.qualified(name))
         )
+        self._register_rollups(spec, name)
 
     def read(self, name: str) -> DataFrame:
         """The table with its partition columns."""
@@ -202,19 +224,32 @@ class Warehouse:
     def append(self, spec: TableSpec, rows: DataFrame, name: str | None = None) -> None:
         """Add rows without touching existing ones; duplicates are kept."""
         name = name or spec.name
-        clustered(with_partition_keys(rows.select(*spec.columns), spec), spec).select(
-            *spec.columns, *spec.partition_cols
-        ).write.insertInto(self.qualified(name), overwrite=False)
+        self.finish_replacements(spec, name)
+        keyed = with_partition_keys(rows.select(*spec.columns), spec)
+        if spec.rollups and name == spec.name:
+            months = keyed.select(MONTH_KEY).distinct().collect()  # at most one row a month
+            self._drop_sums(spec, name, [(m[0],) for m in months])
+        clustered(keyed, spec).select(*spec.columns, *spec.partition_cols).write.insertInto(self.qualified(name), overwrite=False)
+
+    def _drop_sums(self, spec: TableSpec, name: str, parts: Sequence[Partition]) -> None:
+        """Drop the sums over the months of ``parts``, as the rows beneath them are about to change."""
+        months = {p[0] for p in parts}
+        for rollup in spec.rollups if name == spec.name else ():
+            self._drop_partitions(rollup, rollup.name, [p for p in self.partition_values(rollup.name) if p[0] in months])
 
     def stage(self, rows: DataFrame, label: str) -> str:
         """Materialise rows in a fresh managed staging table; returns its name."""
-        table = f"`{self.staging}`.`{label}_{new_run_id()}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        rows.write.mode("overwrite").format("parquet").saveAsTable(table)
-        return table
+        name = f"{label}_{new_run_id()}"
+        rows.write.mode("errorifexists").format("parquet").saveAsTable(f"`{self.staging}`.`{name}`")
+        self._staged_here.add(name)
+        return name
 
-    def drop_stage(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+    def drop_stage(self, name: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS `{self.staging}`.`{name}`")
+        self._staged_here.discard(name)
+
+    def _plan_rows(self, *row) -> DataFrame:
+        return self.spark.createDataFrame([row], _PLAN).coalesce(1)
 
     def replace_rows(
         self,
@@ -239,23 +274,36 @@ class Warehouse:
             .select(*spec.columns)
         )
         staged = self.stage(survivors.unionByName(incoming.select(*spec.columns)), label)
-        listed = ",".join("/".join(map(str, p)) for p in parts)
-        self.spark.sql(f"ALTER TABLE {staged} SET TBLPROPERTIES ('replaces' = '{name}', 'partitions' = '{listed}')")
+        plan = self._plan_rows(name, staged, ",".join("/".join(map(str, p)) for p in parts), False)
+        plan.write.format("parquet").saveAsTable(f"`{self.staging}`.`{staged}_plan`")
         self._swap(spec, staged, parts, name)
 
     def _swap(self, spec: TableSpec, staged: str, parts: Sequence[Partition], name: str) -> None:
-        self._overwrite_partitions(spec, self.spark.table(staged), parts, name)
-        self.drop_stage(staged)
+        self._drop_sums(spec, name, parts)
+        folder = f"{self.root}/{self.staging}/{staged}"
+        self._overwrite_partitions(spec, self.spark.read.schema(spec.schema).parquet(folder), parts, name)
+        if staged in self._staged_here:
+            self.drop_stage(f"{staged}_plan")
+            self.drop_stage(staged)
+        else:
+            # Another run's folders are left to whoever looks after the staging area.
+            self._plan_rows(name, staged, "", True).write.mode("append").parquet(f"{folder}_plan")
 
     def finish_replacements(self, spec: TableSpec, name: str | None = None) -> None:
-        """Complete every replace of the table that was interrupted after its new rows were staged."""
+        """Complete a replace of the table that was interrupted after its new rows were staged."""
         name = name or spec.name
-        for row in self.spark.sql(f"SHOW TABLES IN `{self.staging}` LIKE '{name}_*'").collect():
-            staged = f"`{self.staging}`.`{row['tableName']}`"
-            kept = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {staged}").collect()}
-            if kept.get("replaces") == name:
-                parts = [tuple(map(int, p.split("/"))) for p in kept["partitions"].split(",")]
-                self._swap(spec, staged, parts, name)
+        try:
+            plans = self.spark.read.schema(_PLAN).parquet(f"{self.root}/{self.staging}/{name}_*_plan")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return
+            raise
+        found = plans.where(F.col("target") == name).collect()  # a row or two for each replace ever cut off
+        done = {r["staged"] for r in found if r["done"]}
+        for row in found:
+            if row["staged"] not in done:
+                parts = [tuple(map(int, p.split("/"))) for p in row["partitions"].split(",")]
+                self._swap(spec, row["staged"], parts, name)
 
     def replace_window(
         self, spec: TableSpec, incoming: DataFrame, first_day: Day, last_day: Day, name: str | None = None
@@ -280,52 +328,93 @@ class Warehouse:
     def replace_days(
         self, spec: TableSpec, incoming: DataFrame, first_day: Day, last_day: Day, name: str | None = None
     ) -> None:
-        """Replace the rows whose (date) time column lies in ``[first_day, last_day]``."""
+        """Replace the rows whose (date) time column lies in ``[first_day, last_day]``.
+
+        A day-grained table loses whole partitions by this, so the new rows are written
+        once, straight into place. Cut off half-way, some days are new and some old; running
+        the job again completes them. ``incoming`` must not read the days it replaces; stage
+        such rows first.
+        """
         name = name or spec.name
         lo, hi = as_date(first_day), as_date(last_day)
         col = F.col(spec.time_col)
+        parts = partitions_of_days(spec, lo, hi)
+        if spec.grain == "day":
+            self.finish_replacements(spec, name)
+            self._drop_sums(spec, name, parts)
+            self._overwrite_partitions(spec, incoming.select(*spec.columns), parts, name)
+            return
         self.replace_rows(
             spec,
             incoming,
             (col >= F.lit(lo.isoformat()).cast("date")) & (col <= F.lit(hi.isoformat()).cast("date")),
-            partitions_of_days(spec, lo, hi),
+            parts,
             f"{name}_{day_suffix(lo)}_{day_suffix(hi)}",
             name,
         )
 
+    def add_sums(self, spec: TableSpec, rollup: TableSpec, before: Day, sums) -> None:
+        """Fill ``rollup`` for every month of ``spec``'s table before that of ``before`` that it lacks.
+
+        ``sums`` turns the table's rows into the rollup's. Rows are read only for months never
+        summed, or changed since.
+        """
+        self.finish_replacements(spec)
+        end = as_date(before).year * 100 + as_date(before).month
+        missing = sorted({(m,) for m in self.partitions(spec.name) if m < end} - set(self.partition_values(rollup.name)))
+        if missing:
+            rows = self.read(spec.name).where(F.col(MONTH_KEY).isin([m for m, in missing]))
+            self._overwrite_partitions(rollup, sums(rows).select(*rollup.columns), missing, rollup.name)
+
+    def _files(self, spec: TableSpec, parts: Sequence[Partition], name: str) -> dict[Partition, set[str]]:
+        """The data files of each of ``parts`` that has any (names only, nothing is read)."""
+        found: dict[Partition, set[str]] = {}
+        pattern = "/".join(f"{c}=([0-9]+)" for c in spec.partition_cols)
+        for path in self.read(name).where(partition_predicate(spec, parts)).inputFiles():
+            part = tuple(map(int, re.search(pattern, path).groups()))
+            found.setdefault(part, set()).add(path)
+        return found
+
     def _overwrite_partitions(
         self, spec: TableSpec, new_rows: DataFrame, parts: Sequence[Partition], name: str
     ) -> None:
         target = self.qualified(name)
-        keyed = with_partition_keys(new_rows, spec)
-        # Partitions that will still hold rows: one pass over the time column only.
-        filled = {tuple(r) for r in keyed.select(*spec.partition_cols).distinct().collect()}
+        adds = " ".join(f"PARTITION ({_spec_sql(spec, p)})" for p in parts)
+        self.spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {adds}")
+        before = self._files(spec, parts, name)
         # Dynamic overwrite writes the new files aside and swaps in only the partitions
         # that received rows, after every task has finished.
         (
-            clustered(keyed, spec)
+            clustered(with_partition_keys(new_rows, spec), spec)
             .select(*spec.columns, *spec.partition_cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*spec.partition_cols)
             .parquet(self.path(name))
         )
-        if filled:
-            adds = " ".join(f"PARTITION ({_spec_sql(spec, p)})" for p in sorted(filled))
-            self.spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {adds}")
         self.spark.sql(f"REFRESH TABLE {target}")
-        present = set(self.partition_values(name))
-        emptied = sorted(p for p in set(parts) if p in present and p not in filled)
-        if emptied:
-            whole = {p[0] for p in emptied} - {p[0] for p in present - set(emptied)}
-            single = [p for p in emptied if p[0] not in whole]
-            self._clear(spec, target, [(m,) for m in sorted(whole)] + single)
-            drops = ", ".join(f"PARTITION ({_spec_sql(spec, p)})" for p in emptied)
-            self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {drops}")
-            self.spark.sql(f"REFRESH TABLE {target}")
+        after = self._files(spec, parts, name)
+        # A partition that received no row still has its old files, if any.
+        self._drop_partitions(spec, name, [p for p in parts if after.get(p, set()) <= before.get(p, set())], before)
+
+    def _drop_partitions(
+        self, spec: TableSpec, name: str, parts: Sequence[Partition], filled: dict[Partition, set[str]] | None = None
+    ) -> None:
+        """Delete partitions, all or those in ``filled`` by an overwrite with nothing, a whole month at once."""
+        if not parts:
+            return
+        target, doomed = self.qualified(name), set(parts)
+        full = sorted(p for p in doomed if filled is None or p in filled)
+        kept = {p[0] for p in set(self.partition_values(name)) - doomed}
+        self._clear(spec, target, sorted({p[:1] for p in full if p[0] not in kept}) + [p for p in full if p[0] in kept])
+        drops = ", ".join(f"PARTITION ({_spec_sql(spec, p)})" for p in sorted(doomed))
+        self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {drops}")
+        self.spark.sql(f"REFRESH TABLE {target}")
 
     def _clear(self, spec: TableSpec, target: str, parts: Sequence[Partition]) -> None:
         """Delete the files of partitions, or of whole months, by a static overwrite with no rows."""
+        if not parts:
+            return
         empty_view = f"_empty_{new_run_id()}"
         self.spark.createDataFrame([], spec.schema).createOrReplaceTempView(empty_view)
         mode_key = "spark.sql.sources.partitionOverwriteMode"
