@@ -10,13 +10,13 @@ Parquet tables cannot delete rows in place, so a window replace rewrites only th
 partitions the window touches:
 
 1. stage the new content of those partitions, surviving and incoming rows, in a
-   per-run staging table, then a one-row plan beside it that names the table and the
+   per-run staging table, then a one-row plan in its folder that names the table and the
    partitions;
 2. overwrite the partitions from it dynamically (untouched partitions are never read
    or written);
 3. overwrite with nothing, and drop, every touched partition left without rows, a
    month without any day at once;
-4. drop the plan and the staging table.
+4. drop the staging table.
 
 The call returns only when the rewrite has committed. If it is interrupted after the
 first step, the plan stays in the staging folder, and whoever next registers, replaces
@@ -248,8 +248,14 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS `{self.staging}`.`{name}`")
         self._staged_here.discard(name)
 
-    def _plan_rows(self, *row) -> DataFrame:
-        return self.spark.createDataFrame([row], _PLAN).coalesce(1)
+    def _write_plan(self, target: str, staged: str, parts: Sequence[Partition], done: bool) -> None:
+        listed = ",".join("/".join(map(str, p)) for p in parts)
+        values = {"target": target, "staged": staged, "partitions": listed, "done": done}
+        row = self.spark.range(1, numPartitions=1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+        row.write.mode("append").json(self._plan_path(staged))
+
+    def _plan_path(self, staged: str) -> str:
+        return f"{self.root}/{self.staging}/{staged}/_plan"
 
     def replace_rows(
         self,
@@ -274,8 +280,7 @@ class Warehouse:
             .select(*spec.columns)
         )
         staged = self.stage(survivors.unionByName(incoming.select(*spec.columns)), label)
-        plan = self._plan_rows(name, staged, ",".join("/".join(map(str, p)) for p in parts), False)
-        plan.write.format("parquet").saveAsTable(f"`{self.staging}`.`{staged}_plan`")
+        self._write_plan(name, staged, parts, done=False)
         self._swap(spec, staged, parts, name)
 
     def _swap(self, spec: TableSpec, staged: str, parts: Sequence[Partition], name: str) -> None:
@@ -283,17 +288,16 @@ class Warehouse:
         folder = f"{self.root}/{self.staging}/{staged}"
         self._overwrite_partitions(spec, self.spark.read.schema(spec.schema).parquet(folder), parts, name)
         if staged in self._staged_here:
-            self.drop_stage(f"{staged}_plan")
             self.drop_stage(staged)
         else:
             # Another run's folders are left to whoever looks after the staging area.
-            self._plan_rows(name, staged, "", True).write.mode("append").parquet(f"{folder}_plan")
+            self._write_plan(name, staged, [], done=True)
 
     def finish_replacements(self, spec: TableSpec, name: str | None = None) -> None:
         """Complete a replace of the table that was interrupted after its new rows were staged."""
         name = name or spec.name
         try:
-            plans = self.spark.read.schema(_PLAN).parquet(f"{self.root}/{self.staging}/{name}_*_plan")
+            plans = self.spark.read.schema(_PLAN).json(self._plan_path(f"{name}_*"))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):
                 return
