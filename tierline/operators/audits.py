@@ -235,28 +235,52 @@ def dated_between(rows: DataFrame, column: str, first_day: Day, last_day: Day) -
     return rows.where((F.col(column) >= midnight(first_day)) & (F.col(column) < upper))
 
 
+# Most day buckets compared by checksum; they are broadcast where they differ.
+_MOST_BUCKETS = 2**18
+
+
+def _differing_buckets(signed: DataFrame) -> DataFrame:
+    """``day`` and ``bucket`` of the buckets whose bags of rows differ between the two sides.
+
+    A bucket's checksum is the sum of its rows' 64-bit hashes, added up in two halves so
+    that no sum overflows. It doesn't depend on the rows' order and counts repeated rows,
+    and only partial sums travel. Two different bags pass as equal once in about 2**64.
+    """
+    low = F.col("hash").bitwiseAND(F.lit(0xFFFFFFFF))
+    net = signed.groupBy("day", "bucket").agg(
+        F.sum("_sign").alias("rows"),
+        F.sum(F.col("_sign") * low).alias("low"),
+        F.sum(F.col("_sign") * F.shiftright("hash", 32)).alias("high"),
+    )
+    return net.where("rows <> 0 OR low <> 0 OR high <> 0").select("day", "bucket")
+
+
 def bag_difference(
     source: DataFrame, warehouse: DataFrame, columns: Sequence[str], day_col: str, first_day: Day, last_day: Day
 ) -> DataFrame:
     """Per day, the full rows whose copy counts differ between two bags.
 
-    Each side contributes +1 or -1 per row; one aggregation (partial on the map
-    side) nets the counts, so identical rows cancel without a join. ``side`` is
+    Rows are first compared by checksums of each day's hash buckets; only the rows of
+    buckets that differ are shuffled. There each side contributes +1 or -1 per row, and one
+    aggregation nets the counts, so identical rows cancel without a join. ``side`` is
     ``missing`` when the source holds more copies, ``extra`` when the warehouse does.
     """
     lo, hi = date_lit(first_day), date_lit(last_day)
+    days = (as_date(last_day) - as_date(first_day)).days + 1
+    buckets = max(1, min(4096, _MOST_BUCKETS // max(days, 1)))
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return (
             dated_between(rows, day_col, first_day, last_day)
             .withColumn("day", F.to_date(day_col))
             .where(F.col("day").between(lo, hi))
-            .select("day", *columns, F.lit(sign).alias("_sign"))
+            .select("day", *columns, F.lit(sign).cast("bigint").alias("_sign"), F.xxhash64(*columns).alias("hash"))
+            .withColumn("bucket", F.pmod("hash", F.lit(buckets)))
         )
 
+    both = signed(source, 1).unionByName(signed(warehouse, -1))
     net = (
-        signed(source, 1)
-        .unionByName(signed(warehouse, -1))
+        both.join(F.broadcast(_differing_buckets(both)), ["day", "bucket"], "left_semi")
         .groupBy("day", *columns)
         .agg(F.sum("_sign").alias("_net"))
         .where(F.col("_net") != 0)

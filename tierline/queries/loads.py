@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.plans import jobs
 from tierline.plans.workspace import Workspace
-from tierline.schemas import HISTORY_SPEC, MONTH_KEY, SALES_SPEC, USERS_SPEC, conform
+from tierline.schemas import HISTORY, MONTH_KEY, SALES, SALES_SPEC, USERS, USERS_SPEC, conform
+from tierline.session import beside
 
 SALES_DAY = dt.date(2025, 3, 31)
 USERS_DAY = dt.date(2024, 6, 30)
@@ -189,9 +190,12 @@ GROUP BY h.user_class
 
 
 def warehouse_sql(spark: SparkSession, folder: str, statement: str = DEFAULT_STATEMENT, args: dict | None = None) -> DataFrame:
-    """Run a caller's SQL over the warehouse tables, visible as ``users``, ``sales`` and ``ltv_history``."""
-    wh = Workspace(spark, folder, "warehouse_sql").warehouse("users", "sales", "history")
-    wh.rows(USERS_SPEC).createOrReplaceTempView("users")
-    wh.rows(SALES_SPEC).createOrReplaceTempView("sales")
-    wh.rows(HISTORY_SPEC).createOrReplaceTempView("ltv_history")
-    return wh.sql(statement, args)
+    """Run a caller's SQL over the warehouse tables, visible as ``users``, ``sales`` and ``ltv_history``.
+
+    The tables are read where they lie. Their names exist in a session of their own, so the
+    caller's views of the same names stay what they are, and don't hide the tables.
+    """
+    ws = Workspace(beside(spark), folder, "warehouse_sql")
+    for name, table, schema in (("users", "wh_users", USERS), ("sales", "wh_sales", SALES), ("ltv_history", "ltv_history", HISTORY)):
+        ws.read(table, schema).createOrReplaceTempView(name)
+    return ws.spark.sql(statement, args=args or {})

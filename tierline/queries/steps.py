@@ -20,6 +20,7 @@ from tierline.plans.jobs import publication_rows
 from tierline.plans.workspace import Workspace
 from tierline.queries.sqltext import tier_case
 from tierline.schemas import HISTORY, SALES, SERVING, USERS
+from tierline.session import beside
 
 CUTOFF_DAY = dt.date(2025, 10, 6)
 HISTORY_DAY = dt.date(2025, 10, 2)
@@ -129,8 +130,10 @@ FROM ltv_history WHERE execution_day = DATE '2025-10-02'
 
 
 def count_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the source, warehouse, history and serving tables."""
-    ws = Workspace(spark, folder, "count_rows")
+    """Row counts of the source, warehouse, history and serving tables, from the files' footers alone."""
+    # Spark's newer Parquet reader answers a plain count without reading a column.
+    counting = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+    ws = Workspace(beside(spark, counting), folder, "count_rows")
     parts = [
         ws.read(name, schema).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name, schema in (

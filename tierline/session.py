@@ -48,6 +48,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def beside(spark: SparkSession, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings of ``spark``, some of them replaced, and views of its own."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if other.conf.isModifiable(key):
+            other.conf.set(key, value)
+    for key, value in (settings or {}).items():
+        other.conf.set(key, value)
+    return other
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
