@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from conftest import bag, ts
+from pyspark.errors import StreamingQueryException
 
 from tierline.functions.tiers import classify_value
-from tierline.schemas import SALES
+from tierline.plans import jobs
+from tierline.schemas import SALES, SALES_SPEC
+from tierline.sources.warehouse import Warehouse
 from tierline.streaming import sales as streams
 
 # Made-up sales in two files: a late row, nulls, an exact repeat, a refund and
@@ -40,18 +45,55 @@ def _write(spark, folder, name, rows):
     pq.write_table(table, f"{folder}/{name}")
 
 
+def _empty_warehouse(spark, scratch, run):
+    wh = Warehouse(spark, f"{scratch}/wh", namespace=f"ods_{run}", staging=f"stg_{run}")
+    wh.register(SALES_SPEC)
+    return wh
+
+
+def _as_stored(rows):
+    return [(i, u or 0, c.replace(microsecond=0), b or 0, a or 0) for i, u, c, b, a in rows if c is not None]
+
+
 def test_ingest_survives_restart_without_doubling(spark, scratch):
-    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    src, ck, wh = f"{scratch}/src", f"{scratch}/ck", _empty_warehouse(spark, scratch, "ingest")
     _write(spark, src, "src_sales.parquet", FIRST)
-    streams.ingest_sales(streams.sales_stream(spark, src), out, ck)
-    streams.ingest_sales(streams.sales_stream(spark, src), out, ck)
+    streams.ingest_sales(streams.sales_stream(spark, src), wh, ck)
+    streams.ingest_sales(streams.sales_stream(spark, src), wh, ck)
     _write(spark, src, "src_sales-2.parquet", SECOND)
-    streams.ingest_sales(streams.sales_stream(spark, src), out, ck)
-    got = bag(streams.read_ingested(spark, out).collect())
-    expected = [
-        (i, u or 0, c.replace(microsecond=0), b or 0, a or 0) for i, u, c, b, a in FIRST + SECOND if c is not None
-    ]
-    assert got == bag(expected)
+    streams.ingest_sales(streams.sales_stream(spark, src), wh, ck)
+    assert bag(wh.rows(SALES_SPEC).collect()) == bag(_as_stored(FIRST + SECOND))
+
+
+@pytest.mark.parametrize("step", ["_overwrite_partitions", "drop_stage"])
+def test_a_batch_cut_off_after_its_swap_is_not_added_twice(spark, scratch, monkeypatch, step):
+    src, ck, wh = f"{scratch}/src", f"{scratch}/ck", _empty_warehouse(spark, scratch, f"cut{step[:3]}".strip("_"))
+    _write(spark, src, "src_sales.parquet", FIRST)
+    done = getattr(wh, step)
+
+    def cut_off(*args):
+        done(*args) if step == "_overwrite_partitions" else None
+        raise OSError("interrupted")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, step, cut_off)
+        with pytest.raises(StreamingQueryException):
+            streams.ingest_sales(streams.sales_stream(spark, src), wh, ck)
+    streams.ingest_sales(streams.sales_stream(spark, src), wh, ck)
+    assert bag(wh.rows(SALES_SPEC).collect()) == bag(_as_stored(FIRST))
+
+
+def test_daily_loads_go_on_maintaining_a_streamed_table(spark, scratch):
+    src, ck, wh = f"{scratch}/src", f"{scratch}/ck", _empty_warehouse(spark, scratch, "both")
+    _write(spark, src, "src_sales.parquet", FIRST)
+    streams.ingest_sales(streams.sales_stream(spark, src), wh, ck)
+    day = next(r[2].date() for r in _as_stored(FIRST) if r[2].time() != dt.time(0))
+    later = spark.createDataFrame([(77, 5, dt.datetime.combine(day, dt.time(8)), 1, 10)], SALES)
+    jobs.load_window(wh, later, SALES_SPEC, day, day)
+    start, end = dt.datetime.combine(day, dt.time()), dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+    kept = [r for r in _as_stored(FIRST) if not start <= r[2] <= end]
+    streams.ingest_sales(streams.sales_stream(spark, src), wh, ck)
+    assert bag(wh.rows(SALES_SPEC).collect()) == bag([*kept, (77, 5, dt.datetime.combine(day, dt.time(8)), 1, 10)])
 
 
 def test_running_ltv_and_daily_sales(spark, scratch):

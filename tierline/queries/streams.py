@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.plans.workspace import Workspace
+from tierline.schemas import SALES_SPEC
 from tierline.streaming import sales as streams
 
 # The source sales table among the folder's tables. As a pattern, it matches a single file
@@ -17,17 +18,18 @@ from tierline.streaming import sales as streams
 SOURCE_TABLE = "src_sales.parque[t]"
 
 
-def _twice(job, spark: SparkSession, folder: str, out: str, checkpoint: str) -> None:
+def _twice(job, spark: SparkSession, folder: str, out, checkpoint: str) -> None:
     for _ in range(2):
         job(streams.sales_stream(spark, f"{folder}/{SOURCE_TABLE}"), out, checkpoint)
 
 
 def stream_load_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Source sales ingested into a month-partitioned table, exactly once across restarts."""
+    """Source sales streamed into an empty warehouse sales table, exactly once across restarts."""
     ws = Workspace(spark, folder, "stream_load_sales")
-    out = f"{ws.root}/sales"
-    _twice(streams.ingest_sales, spark, folder, out, f"{ws.root}/checkpoints/ingest")
-    return streams.read_ingested(spark, out)
+    wh = ws.warehouse()
+    wh.register(SALES_SPEC)
+    _twice(streams.ingest_sales, spark, folder, wh, f"{ws.root}/checkpoints/ingest")
+    return wh.rows(SALES_SPEC)
 
 
 STREAM_LOAD_SALES_SQL = """

@@ -53,7 +53,7 @@ from tierline.session import new_run_id
 
 Partition = tuple[int, ...]
 
-_PLAN = "target string, staged string, partitions string, done boolean"
+_PLAN = "target string, staged string, partitions string, batch string, done boolean"
 
 
 def month_keys_of_days(first_day: Day, last_day: Day) -> list[int]:
@@ -248,9 +248,9 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS `{self.staging}`.`{name}`")
         self._staged_here.discard(name)
 
-    def _write_plan(self, target: str, staged: str, parts: Sequence[Partition], done: bool) -> None:
+    def _write_plan(self, target: str, staged: str, parts: Sequence[Partition], batch: str, done: bool) -> None:
         listed = ",".join("/".join(map(str, p)) for p in parts)
-        values = {"target": target, "staged": staged, "partitions": listed, "done": done}
+        values = {"target": target, "staged": staged, "partitions": listed, "batch": batch, "done": done}
         row = self.spark.range(1, numPartitions=1).select(*[F.lit(v).alias(k) for k, v in values.items()])
         row.write.mode("append").json(self._plan_path(staged))
 
@@ -265,11 +265,12 @@ class Warehouse:
         parts: Sequence[Partition],
         label: str,
         name: str | None = None,
+        batch: str = "",
     ) -> None:
         """Replace the rows matching ``doomed`` with ``incoming``.
 
         ``parts`` must list every partition either side can touch; callers compute
-        it from the window bounds, never from the data.
+        it from the window bounds, or keep all rows. ``batch`` is remembered as added.
         """
         name = name or spec.name
         self.finish_replacements(spec, name)
@@ -280,18 +281,20 @@ class Warehouse:
             .select(*spec.columns)
         )
         staged = self.stage(survivors.unionByName(incoming.select(*spec.columns)), label)
-        self._write_plan(name, staged, parts, done=False)
-        self._swap(spec, staged, parts, name)
+        self._write_plan(name, staged, parts, batch, done=False)
+        self._swap(spec, staged, parts, name, batch)
 
-    def _swap(self, spec: TableSpec, staged: str, parts: Sequence[Partition], name: str) -> None:
+    def _swap(self, spec: TableSpec, staged: str, parts: Sequence[Partition], name: str, batch: str) -> None:
         self._drop_sums(spec, name, parts)
         folder = f"{self.root}/{self.staging}/{staged}"
         self._overwrite_partitions(spec, self.spark.read.schema(spec.schema).parquet(folder), parts, name)
+        if batch:
+            self.spark.range(1, numPartitions=1).write.mode("ignore").json(self._batch_path(name, batch))
         if staged in self._staged_here:
             self.drop_stage(staged)
         else:
             # Another run's folders are left to whoever looks after the staging area.
-            self._write_plan(name, staged, [], done=True)
+            self._write_plan(name, staged, [], batch, done=True)
 
     def finish_replacements(self, spec: TableSpec, name: str | None = None) -> None:
         """Complete a replace of the table that was interrupted after its new rows were staged."""
@@ -307,7 +310,30 @@ class Warehouse:
         for row in found:
             if row["staged"] not in done:
                 parts = [tuple(map(int, p.split("/"))) for p in row["partitions"].split(",")]
-                self._swap(spec, row["staged"], parts, name)
+                self._swap(spec, row["staged"], parts, name, row["batch"] or "")
+
+    def _batch_path(self, name: str, batch: str) -> str:
+        return f"{self.root}/{self.staging}/_batches/{name}/{batch}"
+
+    def add_batch(self, spec: TableSpec, rows: DataFrame, stream: str, batch_id: int, name: str | None = None) -> None:
+        """Append a micro-batch of a stream once, however often it is offered.
+
+        Plain appends can't be repeated, so the partitions that the batch touches are
+        rewritten with its rows, like a window that is replaced. That a batch has been added
+        is recorded after the swap and before its staged rows go; a batch cut off in between is
+        finished from its plan. Each batch costs a rewrite of the days it touches.
+        """
+        name, batch = name or spec.name, f"{stream}/{batch_id}"
+        self.finish_replacements(spec, name)
+        try:
+            self.spark.read.schema("id bigint").json(self._batch_path(name, batch))
+            return
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+        keys = with_partition_keys(rows, spec).select(*spec.partition_cols).distinct().collect()  # a row a day
+        if keys:
+            self.replace_rows(spec, rows, F.lit(False), sorted(map(tuple, keys)), f"{name}_{stream}_{batch_id}", name, batch)
 
     def replace_window(
         self, spec: TableSpec, incoming: DataFrame, first_day: Day, last_day: Day, name: str | None = None

@@ -3,8 +3,8 @@
 Every job records its progress in a checkpoint folder, so a stop and restart
 neither loses nor repeats rows:
 
-* :func:`ingest_sales` conforms sales and appends them to month partitions through
-  the file sink, whose commit log makes each micro-batch land exactly once;
+* :func:`ingest_sales` conforms sales and adds them to the warehouse's sales table,
+  which daily loads go on maintaining; a repeated micro-batch is recognised and skipped;
 * :func:`running_ltv` and :func:`daily_sales` keep aggregates in the state store
   and write each micro-batch's changed rows to a changelog partitioned by batch id;
   a rerun of a batch overwrites its own partition, and readers keep the latest row
@@ -21,15 +21,17 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tierline.functions.tiers import BASE_CLASS, TIERS, classify, ordered_tiers
-from tierline.functions.timeops import month_key
 from tierline.operators.history import keep_latest
-from tierline.schemas import MONTH_KEY, SALES, SALES_SPEC, conform
+from tierline.schemas import SALES, SALES_SPEC, conform
+from tierline.session import new_run_id
+from tierline.sources.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
 
@@ -57,16 +59,28 @@ def _run(writer, checkpoint: str) -> None:
 
 
 # -- ingest -------------------------------------------------------------------------------
-def ingest_sales(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Conform arriving sales and append them to the month-partitioned table at ``table_path``."""
+def _stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name that lasts as long as the checkpoint folder, where it is kept."""
+    path = f"{checkpoint}/stream-name"
+    try:
+        return spark.read.schema("name string").json(path).first()["name"]
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    name = new_run_id()
+    spark.range(1, numPartitions=1).select(F.lit(name).alias("name")).write.json(path)
+    return name
+
+
+def ingest_sales(stream: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
+    """Conform arriving sales and add them to the warehouse's sales table, each exactly once."""
+    name = _stream_name(warehouse.spark, checkpoint)
     rows = conform(stream.where(F.col("created_at").isNotNull()), SALES_SPEC)
-    rows = rows.withColumn(MONTH_KEY, month_key(F.col("created_at")))
-    _run(rows.writeStream.format("parquet").partitionBy(MONTH_KEY).option("path", table_path), checkpoint)
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        warehouse.add_batch(SALES_SPEC, batch, name, batch_id)
 
-def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    """Rows the ingest has committed (the file sink's log lists the committed files), if any."""
-    return spark.read.schema(SALES).parquet(table_path).select(*SALES_SPEC.columns)
+    _run(rows.writeStream.foreachBatch(add), checkpoint)
 
 
 # -- aggregates with a changelog ----------------------------------------------------------------
