@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -61,6 +62,17 @@ def test_packed_pieces_rebuild_every_document(spark):
         assert sum(n for _, n in parts) <= 256
 
 
+def test_ids_of_any_text_are_the_tokenizers():
+    path = tokenizer_file("word_bpe_49k.json")
+    own, library, rng = packing.WordTokenizer(path), Tokenizer.from_file(path), random.Random(8)
+    words = ["The", "cafe\u0301", "café", "Hello", "ΣΑΣ", "Σ", "É", "İstanbul", "DON'T", "'ll", "'tis", "o'll'", "(Word)", "a_b", "--word", "Å", "ª", "½", "ÿ", "Ÿ"]
+    texts = ["The cafe\u0301 is open", "Hello Σ World", "HELLO café", "(<|endoftext|>) x", "<|ENDOFTEXT|>", "Σ <|ENDOFTEXT|>", "a<|startoftext|>b."]
+    texts += ["".join(rng.choice(words) + rng.choice(["", " ", "  ", "\n", ". "]) for _ in range(9)) for _ in range(3000)]
+    texts += ["".join(chr(rng.randrange(1, rng.choice([0x100, 0x250, 0x3000]))) for _ in range(rng.randint(1, 30))) for _ in range(3000)]
+    for text in texts:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_best_cuts_cost_no_more_than_any_other_split():
     positions, penalties, window = np.array([0, 3, 5, 9, 12, 14, 20]), np.array([0, 0, 2, 0, 2, 2, 0]), 10
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import re
+import string
+import struct
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +32,14 @@ SCHEMA = (
 # Characters that str.split() takes for white space but the tokenizer keeps.
 _KEPT_CONTROLS = re.compile("[\x1c-\x1f]")
 
+# The last letter of which all tools agree on case and composition.
+_LAST_LATIN = "ÿ"
+# The tokenizer's model writes every byte as a printable character: those that are printable in
+# Latin-1 as themselves, the others as the characters from U+0100 on, in order.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_PACKED = [struct.Struct(f"<{n}I").pack for n in range(32)]
+
 # Words whose ids a worker remembers, and characters of text tokenised at a time.
 _CACHED_WORDS = 1_200_000
 _CHARS_AT_ONCE = 4_000_000
@@ -53,28 +63,41 @@ class WordTokenizer:
         self._ends_sentence[[i for t, i in vocabulary.items() if re.fullmatch(r"[.!?]+</w>", t)]] = True
 
     def _learn(self, words: set[str]) -> None:
-        # A word and the punctuation after it are separate tokens, so "word." needs no new encoding.
-        stems = {w: w.rstrip(".,;:!?") for w in words}
-        stems = {w: stem for w, stem in stems.items() if stem != w and stem.isalpha()}
-        whole = words.difference(stems).union(stems.values(), (w[len(s) :] for w, s in stems.items()))
+        # Letters and the punctuation around them are tokens apart, so a word needs no new
+        # encoding for each mark that follows it.
+        parts, whole = {}, set()
+        for word in words:
+            core = word.strip(string.punctuation)
+            lead = len(word) - len(word.lstrip(string.punctuation))
+            # An apostrophe may belong to the letters after it, and brackets to a special token.
+            if core != word and core.isalpha() and word[lead - 1 : lead] != "'" and "<|" not in word:
+                parts[word] = [p for p in (word[:lead], core, word[lead + len(core) :]) if p]
+                whole.update(parts[word])
+            else:
+                whole.add(word)
         whole = {w for w in whole if w not in self._ids}
-        plain = [w for w in whole if w.isascii() and w.isalpha()]
-        for word in plain:
-            self._keep(word, [t.id for t in self._model.tokenize(word)])
-        rest = list(whole.difference(plain))
+        rest = []
+        for word in whole:
+            # A word of plain letters is one piece to the tokenizer, and can go straight to its model.
+            if word.isalpha() and word.isascii():
+                self._keep(word, [t.id for t in self._model.tokenize(word.lower())])
+            elif word.isalpha() and word.islower() and max(word) <= _LAST_LATIN:
+                self._keep(word, [t.id for t in self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))])
+            else:
+                rest.append(word)
         for word, code in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self._keep(word, code.ids)
-        for word, stem in stems.items():
-            self._ids[word] = self._ids[stem] + self._ids[word[len(stem) :]]
+        for word, found in parts.items():
+            self._ids[word] = b"".join([self._ids[p] for p in found])
 
     def _keep(self, word: str, ids: list[int]) -> None:
-        self._ids[word] = np.asarray(ids, dtype="<u4").tobytes()
+        self._ids[word] = _PACKED[len(ids)](*ids) if len(ids) < len(_PACKED) else np.asarray(ids, dtype="<u4").tobytes()
 
     @staticmethod
     def _words(text: str) -> list[str]:
         lower = text.lower()
         # Lower-casing first is only safe where it commutes with the tokenizer's own steps.
-        if not text.isascii() and ("Σ" in text or not unicodedata.is_normalized("NFC", lower)):
+        if "<|" in text or not text.isascii() and ("Σ" in text or not unicodedata.is_normalized("NFC", lower)):
             lower = text
         return lower.split(" ") if _KEPT_CONTROLS.search(lower) else lower.split()
 
