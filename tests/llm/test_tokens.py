@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -38,9 +39,24 @@ def test_byte_bpe_equals_the_library_and_decodes(spark):
     coded = byte_bpe.encode(table(spark), path)
     got = {r.doc_id: r.ids for r in coded.collect()}
     assert got == {i: library.encode_ordinary(t or "") for i, t in enumerate(TEXTS)}
-    assert {r.doc_id: bytes(r.decoded) for r in byte_bpe.decode(coded, path).collect()} == {
-        i: (t or "").encode() for i, t in enumerate(TEXTS)
-    }
+    both = byte_bpe.encode_and_decode(table(spark), path)
+    assert {r.doc_id: r.ids for r in both.collect()} == got
+    for decoded in (byte_bpe.decode(coded, path), both):
+        assert {r.doc_id: bytes(r.decoded) for r in decoded.collect()} == {i: (t or "").encode() for i, t in enumerate(TEXTS)}
+
+
+def test_long_strings_without_spaces_take_seconds():
+    path, rng = tokenizer_file("byte_bpe_50k.tiktoken"), random.Random(6)
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    model = byte_bpe.BytePairs(path)
+    texts = ["".join(rng.choices(letters, k=3000)) for letters in ("ab", "theing", "abcdefghijklmnopqrstuvwxyz", "aé日", "=-")] + ["x" * 2999]
+    for text, ids in zip(texts, model.encode(texts)):
+        assert np.frombuffer(ids, "<i4").tolist() == library.encode_ordinary(text)
+    start = time.perf_counter()
+    model.encode(["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))])
+    assert time.perf_counter() - start < 30
 
 
 def test_packed_pieces_rebuild_every_document(spark):

@@ -4,11 +4,15 @@ A task learns each distinct word once. New words go to an in-memory DuckDB datab
 rows of (word, position, token); a recursive query joins neighbouring tokens with the
 merge table and contracts the leftmost pair of lowest rank in every word, until no pair
 can merge. Decoding joins token positions with the vocabulary and aggregates in order.
+
+The query keeps the rows of every step, which a string of thousands of letters without a
+space can't afford. Such a string is contracted by the same rule over a heap of its pairs.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -16,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +36,7 @@ _LOOSE_SPACE = re.compile(r" (?=\s|$)")
 
 _CACHED_WORDS = 1_500_000
 _TOKENS_AT_ONCE = 500_000
+_LONG_PIECE = 400  # bytes
 
 ENCODE_WORDS_SQL = """
 WITH RECURSIVE state AS (
@@ -86,6 +92,8 @@ class BytePairs:
         self._known: dict[str, bytes] = {}
         self._led: dict[str, bytes] = {}  # by word, the ids of the word with a space before it
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self._merges = merges
+        self._pairs: dict[tuple[int, int], int] = {}  # the merge table, for long pieces only
         self._load("merges", {"first": merges[:, 0], "second": merges[:, 1], "merged": merges[:, 2]})
         pieces = [t.decode("latin-1") for t in ranks]
         self._load("vocabulary", {"token": np.array([*ranks.values()], np.int32), "piece": pieces})
@@ -95,6 +103,28 @@ class BytePairs:
         self._db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self._db.unregister("given")
 
+    def _contract(self, piece: bytes) -> list[int]:
+        """Token ids of one piece: the lowest-ranked pair merges first, the leftmost of equals."""
+        if not self._pairs:
+            self._pairs = {(a, b): merged for a, b, merged in self._merges.tolist()}
+        token, n, pairs = self._single[np.frombuffer(piece, np.uint8)].tolist(), len(piece), self._pairs
+        before, after = [*range(-1, n - 1)], [*range(1, n + 1)]
+        heap = [(pairs[pair], i) for i, pair in enumerate(zip(token, token[1:])) if pair in pairs]
+        heapq.heapify(heap)
+        while heap:
+            rank, i = heapq.heappop(heap)
+            j = after[i]
+            if token[i] < 0 or j >= n or pairs.get((token[i], token[j])) != rank:
+                continue  # one of the two has merged since
+            token[i], token[j] = rank, -1
+            after[i] = after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < n and (token[left], token[right]) in pairs:
+                    heapq.heappush(heap, (pairs[token[left], token[right]], left))
+        return [t for t in token if t >= 0]
+
     def _learn(self, words: Iterable[str]) -> None:
         pieces = {w: _PIECES.findall(w) for w in words if w not in self._known}
         new = {p for row in pieces.values() for p in row if p not in self._known}
@@ -102,7 +132,12 @@ class BytePairs:
         for piece, rank in whole.items():
             if rank is not None:
                 self._known[piece] = np.array([rank], "<i4").tobytes()
-        rest = [p for p, rank in whole.items() if rank is None]
+        rest = []
+        for piece in (p for p, rank in whole.items() if rank is None):
+            if len(piece) > _LONG_PIECE:
+                self._known[piece] = np.array(self._contract(piece.encode()), "<i4").tobytes()
+            else:
+                rest.append(piece)
         if rest:
             letters = [p.encode() for p in rest]
             sizes = np.fromiter(map(len, letters), np.int64, len(letters))
@@ -170,18 +205,31 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     gives no rows.
     """
 
+    return _encoded(docs, ranks_path, decoded=False)
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """As :func:`encode`, with the bytes that the ids stand for as ``decoded``, in one pass."""
+    return _encoded(docs, ranks_path, decoded=True)
+
+
+def _encoded(docs: DataFrame, ranks_path: str, decoded: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _byte_pairs(ranks_path)
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for a, b in _groups(np.fromiter(map(len, texts), np.int64, len(texts)), 4 * _TOKENS_AT_ONCE):
-                codes = model.encode(texts[a:b])
-                ends = np.cumsum([0, *map(len, codes)]) // 4
-                ids = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(codes), "<i4"))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], ids], ["doc_id", "ids"])
+            sizes = np.array(pc.binary_length(batch["text"]))
+            for a, b in _groups(sizes, _TOKENS_AT_ONCE if decoded else 4 * _TOKENS_AT_ONCE):
+                codes = model.encode(batch["text"][a:b].to_pylist())
+                counts = np.fromiter(map(len, codes), np.int64, b - a) // 4
+                flat = np.frombuffer(b"".join(codes), "<i4")
+                ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                columns = {"doc_id": batch["doc_id"][a:b], "ids": pa.ListArray.from_arrays(ends, flat)}
+                if decoded:
+                    columns["decoded"] = pa.array(model.decode(flat, np.repeat(np.arange(b - a), counts), b - a), pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, ids array<int>")
+    return rows.mapInArrow(run, "doc_id bigint, ids array<int>" + ", decoded binary" * decoded)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -208,10 +256,9 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the bytes they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = encode(spark.read.parquet(f"{folder}/documents.parquet"), path).select(
+    return encode_and_decode(spark.read.parquet(f"{folder}/documents.parquet"), path).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return decode(coded, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
