@@ -34,7 +34,7 @@ _PIECES = regex.compile(
 # A space that doesn't lead a word: such texts can't be cut before every space.
 _LOOSE_SPACE = re.compile(r" (?=\s|$)")
 
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 2_400_000
 _TOKENS_AT_ONCE = 500_000
 _LONG_PIECE = 400  # bytes
 
@@ -89,7 +89,7 @@ class BytePairs:
             np.int32,
         ).reshape(-1, 3)
         self._single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}  # by piece
         self._led: dict[str, bytes] = {}  # by word, the ids of the word with a space before it
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self._merges = merges
@@ -125,9 +125,14 @@ class BytePairs:
                     heapq.heappush(heap, (pairs[token[left], token[right]], left))
         return [t for t in token if t >= 0]
 
-    def _learn(self, words: Iterable[str]) -> None:
-        pieces = {w: _PIECES.findall(w) for w in words if w not in self._known}
-        new = {p for row in pieces.values() for p in row if p not in self._known}
+    def _learned(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of each word; its pieces are remembered."""
+        pieces = {w: _PIECES.findall(w) for w in words}
+        self._learn_pieces(set().union(*pieces.values()))
+        return {w: b"".join([self._known[p] for p in row]) for w, row in pieces.items()}
+
+    def _learn_pieces(self, pieces: set[str]) -> None:
+        new = [p for p in pieces if p not in self._known]
         whole = {p: self._ranks.get(p.encode()) for p in new}
         for piece, rank in whole.items():
             if rank is not None:
@@ -149,8 +154,6 @@ class BytePairs:
             flat, ends = found.values.to_numpy().astype("<i4"), found.offsets.to_numpy().tolist()
             for piece, a, b in zip(rest, ends, ends[1:]):
                 self._known[piece] = flat[a:b].tobytes()
-        for w, row in pieces.items():
-            self._known[w] = b"".join([self._known[p] for p in row])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
@@ -160,19 +163,19 @@ class BytePairs:
         # Where every space leads a word, a cut before each space leaves the pieces as they are.
         loose = [_LOOSE_SPACE.search(t) is not None for t in texts]
         rows = [_PIECES.findall(t) if l else t.split(" ") for t, l in zip(texts, loose)]
-        firsts = {row[0] for row, l in zip(rows, loose) if not l}
-        self._learn(firsts.union(*(row for row, l in zip(rows, loose) if l)))
-        led = self._led
-        new = {w for row, l in zip(rows, loose) if not l for w in row[1:] if w not in led}
-        self._learn({" " + w for w in new})
-        for w in new:
-            led[w] = self._known[" " + w]
-        return [
-            b"".join(map(self._known.__getitem__, row))
-            if l
-            else self._known[row[0]] + b"".join(map(led.__getitem__, row[1:]))
-            for row, l in zip(rows, loose)
-        ]
+        self._learn_pieces(set().union(*(row for row, l in zip(rows, loose) if l)))
+        first, led = self._learned({row[0] for row, l in zip(rows, loose) if not l}), self._led
+        found = [[] if l else [*map(led.get, row)] for row, l in zip(rows, loose)]
+        # The first word has no space before it, so what it finds here doesn't count.
+        lacking = [i for i, ids in enumerate(found) if None in ids]
+        new = {" " + w for i in lacking for w, ids in zip(rows[i][1:], found[i][1:]) if ids is None}
+        led.update((w[1:], ids) for w, ids in self._learned(new).items())
+        for i in lacking:
+            found[i][1:] = map(led.__getitem__, rows[i][1:])
+        for row, ids, l in zip(rows, found, loose):
+            if not l:
+                ids[0] = first[row[0]]
+        return [b"".join(map(self._known.__getitem__, row) if l else ids) for row, ids, l in zip(rows, found, loose)]
 
     def decode(self, ids: np.ndarray, row: np.ndarray, rows: int) -> list[bytes]:
         """The bytes of ``rows`` texts, from their ids in order and the row of each id."""
