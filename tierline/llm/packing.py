@@ -41,7 +41,7 @@ _BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b n
 _PACKED = [struct.Struct(f"<{n}I").pack for n in range(32)]
 
 # Words whose ids a worker remembers, and characters of text tokenised at a time.
-_CACHED_WORDS = 1_200_000
+_CACHED_WORDS = 800_000
 _CHARS_AT_ONCE = 4_000_000
 
 

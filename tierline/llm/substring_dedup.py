@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tierline.session import scratch
 
 SHINGLE = 5
-_CHARS_AT_ONCE = 2_000_000
+_CHARS_AT_ONCE = 500_000
 _ODD = 0x9E3779B97F4A7C15
 
 
