@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from conftest import ts
 from pyspark.sql import functions as F
 
-from tierline.operators.generate import dense_ids, running_offsets, stand_in_sales
+from tierline.operators.generate import dense_ids, running_offsets, running_totals, stand_in_sales
 from tierline.schemas import SALES, USERS
 
 
@@ -100,3 +101,18 @@ def test_generate_sales_on_the_odd_tables(spark):
     assert stats["last"] <= dt.datetime(2025, 10, 13)
     per_user = sales.groupBy("user_id").count().agg(F.max("count")).first()[0]
     assert per_user <= 1000
+
+
+def test_running_totals_split_a_common_key(spark):
+    rng = random.Random(3)
+    rows = [(1 if i % 5 else rng.choice([None, 2, 3]), rng.randrange(400), i, rng.randint(-9, 9)) for i in range(3000)]
+    table = spark.createDataFrame(rows, "user_id bigint, at int, id int, amount bigint")
+    order = [F.col("at"), F.col("id")]
+    got = running_totals(table, "user_id", order, "amount", "total").collect()
+    expected, sums = [], {}
+    for user, at, i, amount in sorted((r for r in rows if r[0] is not None), key=lambda r: r[1:3]):
+        sums[user] = sums.get(user, 0) + amount
+        expected.append((user, at, i, amount, sums[user]))
+    assert sorted((r.user_id, r.at, r.id, r.amount, r.total) for r in got) == sorted(expected)
+    spread = table.where("user_id = 1").repartitionByRange(8, "user_id", *order).groupBy(F.spark_partition_id()).count()
+    assert spread.count() == 8  # the ranges that sum the common key's rows

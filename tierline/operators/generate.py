@@ -84,6 +84,31 @@ def running_offsets(
     )
 
 
+def running_totals(rows: DataFrame, key: str, order: Sequence[Column], weight: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over the key's rows up to and with each row in ``order``.
+
+    A window over the key would hold all rows of a very common key in one task. Here such a
+    key spans several range partitions: each sums its own rows, and what the key has in
+    earlier partitions, one row per key and partition, is added. Null keys are left out.
+    """
+    ranged = (
+        rows.where(F.col(key).isNotNull())
+        .repartitionByRange(_partition_count(rows), F.col(key), *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    by_part = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = ranged.groupBy(key, "_part").agg(F.sum(weight).alias("_total"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(key, "_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    return (
+        ranged.withColumn("_local", F.sum(weight).over(by_part))
+        .join(before, [key, "_part"])
+        .withColumn(name, (F.col("_before") + F.col("_local")).cast("bigint"))
+        .drop("_part", "_local", "_before")
+    )
+
+
 def uniform(seed: int, purpose: str, low: int, high: int, *keys: Column) -> Column:
     """A uniform integer in ``[low, high]`` drawn from a hash of seed, purpose and keys."""
     h = F.xxhash64(F.lit(seed), F.lit(purpose), *keys)

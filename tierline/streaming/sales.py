@@ -9,25 +9,23 @@ neither loses nor repeats rows:
   and write each micro-batch's changed rows to a changelog partitioned by batch id;
   a rerun of a batch overwrites its own partition, and readers keep the latest row
   per key;
-* :func:`tier_changes` keeps each buyer's running LTV in per-key state and emits an
-  event whenever a sale moves the buyer into another class; inside a micro-batch a
-  buyer's sales count in (created_at, id, amount) order, missing times last.
+* :func:`tier_changes` carries each buyer's running LTV from batch to batch and records
+  an event whenever a sale moves the buyer into another class.
 
 No watermark is set: rows arriving long after their date still count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tierline.functions.tiers import BASE_CLASS, TIERS, classify, ordered_tiers
+from tierline.functions.tiers import classify
+from tierline.operators.generate import running_totals
 from tierline.operators.history import keep_latest
 from tierline.schemas import SALES, SALES_SPEC, conform
 from tierline.session import new_run_id
@@ -156,53 +154,45 @@ TIER_EVENT = T.StructType(
         T.StructField("to_class", T.StringType()),
     ]
 )
-TIER_STATE = T.StructType([T.StructField("ltv", T.LongType())])
-
-
-def _class_of(values: pd.Series) -> pd.Series:
-    tiers = ordered_tiers(TIERS)
-    out = pd.Series(BASE_CLASS, index=values.index, dtype=object)
-    for label, bound in reversed(tiers):
-        out = out.mask(values >= bound, label)
-    return out
-
-
-def _tier_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # The group holds one buyer's sales of one micro-batch; its size is bounded by
-    # the trigger's batch size.
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["created_at", "id", "amount"], kind="stable", na_position="last")
-    start = int(state.get[0]) if state.exists else 0
-    after = start + rows["amount"].fillna(0).astype("int64").cumsum()
-    before = after.shift(1, fill_value=start)
-    from_class, to_class = _class_of(before), _class_of(after)
-    changed = from_class != to_class
-    state.update((int(after.iloc[-1]) if len(after) else start,))
-    yield pd.DataFrame(
-        {
-            "user_id": rows.loc[changed, "user_id"].astype("int64"),
-            "sale_id": rows.loc[changed, "id"].astype("Int64"),
-            "created_at": rows.loc[changed, "created_at"],
-            "ltv_before": before[changed].astype("int64"),
-            "ltv_after": after[changed].astype("int64"),
-            "from_class": from_class[changed],
-            "to_class": to_class[changed],
-        }
-    )
+LTV_CHANGES = "user_id bigint, ltv bigint, batch_id bigint"
 
 
-def tier_changes(stream: DataFrame, events_path: str, checkpoint: str) -> None:
-    """Append one event per sale that moves its buyer into another class."""
-    events = (
-        stream.where(F.col("user_id").isNotNull())
-        .select("id", "user_id", "created_at", "amount")
-        .groupBy("user_id")
-        .applyInPandasWithState(
-            _tier_events, TIER_EVENT, TIER_STATE, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    _run(events.writeStream.format("parquet").outputMode("append").option("path", events_path), checkpoint)
+def tier_changes(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Record one event per sale that moves its buyer into another class.
 
+    A buyer's sales of one micro-batch count in the order of created_at, id and amount,
+    nulls last. Each buyer's LTV is carried to the next batch by a changelog beside the
+    events. A buyer with very many sales in a batch is summed by several tasks.
+    """
+    spark = stream.sparkSession
+    write_events, write_totals = _write_changes(f"{path}/events"), _write_changes(f"{path}/totals")
+    # Gives both folders a table to read before anything has arrived.
+    for folder, schema in (("events", TIER_EVENT), ("totals", "user_id bigint, ltv bigint")):
+        empty = spark.createDataFrame([], schema).withColumn(BATCH_ID, F.lit(-1).cast("bigint"))
+        empty.write.mode("append").partitionBy(BATCH_ID).parquet(f"{path}/{folder}")
 
-def read_tier_changes(spark: SparkSession, events_path: str) -> DataFrame:
-    return spark.read.schema(TIER_EVENT).parquet(events_path)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        earlier = spark.read.schema(LTV_CHANGES).parquet(f"{path}/totals").where(F.col(BATCH_ID) < batch_id)
+        carried = keep_latest(earlier, ["user_id"], BATCH_ID).select("user_id", F.col("ltv").alias("carried"))
+        order = [F.col(c).asc_nulls_last() for c in ("created_at", "id", "amount")]
+        sales = batch.select("user_id", "id", "created_at", "amount", F.coalesce("amount", F.lit(0)).alias("spent"))
+        running = running_totals(sales, "user_id", order, "spent", "running").join(carried, "user_id", "left")
+        after = F.coalesce("carried", F.lit(0)) + F.col("running")
+        events = running.select(
+            "user_id",
+            F.col("id").alias("sale_id"),
+            "created_at",
+            (after - F.col("spent")).alias("ltv_before"),
+            after.alias("ltv_after"),
+        ).withColumns({"from_class": classify(F.col("ltv_before")), "to_class": classify(F.col("ltv_after"))})
+        write_events(events.where("from_class <> to_class"), batch_id)
+        spent = sales.where("user_id IS NOT NULL").groupBy("user_id").agg(F.sum("spent").alias("spent"))
+        ltv = (F.coalesce("carried", F.lit(0)) + F.col("spent")).alias("ltv")
+        write_totals(spent.join(carried, "user_id", "left").select("user_id", ltv), batch_id)
+
+    _run(stream.writeStream.foreachBatch(add), checkpoint)
+
+
+def read_tier_changes(spark: SparkSession, path: str) -> DataFrame:
+    """All events so far."""
+    return spark.read.schema(TIER_EVENT).parquet(f"{path}/events").select(*TIER_EVENT.names)
