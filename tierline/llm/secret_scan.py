@@ -68,8 +68,22 @@ def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0)
 
 
 def most_entropy(text: Column, window: int = WINDOW) -> Column:
-    """The largest Shannon entropy, in bits, of any ``window`` neighbouring characters of ``text``."""
+    """The largest Shannon entropy, in bits, of any ``window`` neighbouring characters of ``text``.
 
+    SQL finds a character by counting from the start, so a long string is cut into stretches,
+    and these into shorter ones. They overlap, so that each window lies in one.
+    """
+    parts = F.flatten(F.transform(_stretches(text, 8000, window), lambda p: _stretches(p, 40, window)))
+    return F.array_max(F.transform(parts, lambda p: _stretch_entropy(p, window)))
+
+
+def _stretches(text: Column, size: int, window: int) -> Column:
+    """``text`` in parts that start every ``size`` characters and reach ``window`` - 1 into the next."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(size))
+    return F.transform(starts, lambda at: F.substring(text, at, F.lit(size + window - 1)))
+
+
+def _stretch_entropy(text: Column, window: int) -> Column:
     def weight(n: Column) -> Column:
         return F.when(n > 0, n * F.log2(n)).otherwise(F.lit(0.0))
 
