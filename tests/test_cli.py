@@ -5,7 +5,7 @@ from __future__ import annotations
 from conftest import folder
 
 from tierline.cli import main
-from tierline.schemas import HISTORY, HISTORY_SPEC, SALES, SALES_SPEC, USERS, USERS_SPEC
+from tierline.schemas import HISTORY, HISTORY_SPEC, SALES, SALES_SPEC, SERVING_DISCOUNTS, USERS, USERS_SPEC
 from tierline.sources.files import TableFolder
 from tierline.sources.serving import SnapshotStore
 from tierline.sources.warehouse import Warehouse
@@ -41,3 +41,16 @@ def test_first_run_on_an_empty_warehouse(spark, scratch):
     days = {p[1] for p in wh.partition_values("sales")}
     # Only days inside the loaded windows; the last window's second midnight has no sale here.
     assert {20250301, 20250302, 20250303, 20250304} <= days <= {20250301, 20250302, 20250303, 20250304, 20250305}
+
+
+def test_catch_up_and_gated_runs_publish_discounts(spark, scratch, capsys):
+    common = ["--source", folder("sf0.001"), "--warehouse", f"{scratch}/gated", "--namespace", "ods_gated", "--discounts",
+              "--serving", f"{scratch}/serving", "--run-time", "2025-10-08 07:00:00"]
+    main(common + ["load", "--table", "users", "--first", "2024-01-01", "--last", "2024-12-31"], spark=spark)
+    main(common + ["catch-up", "--first", "2025-03-03", "--last", "2025-03-04"], spark=spark)
+    main(common + ["gated", "--first", "2025-03-03", "--last", "2025-03-06"], spark=spark)
+    report = [line.split()[:2] for line in capsys.readouterr().out.splitlines() if line.startswith("2025-")]
+    assert report == [["2025-03-03", "done"], ["2025-03-04", "done"], ["2025-03-05", "held"], ["2025-03-06", "held"]]
+    served = SnapshotStore(spark, f"{scratch}/serving", SERVING_DISCOUNTS).read()
+    assert {str(r[0]) for r in served.select("stat_date").distinct().collect()} == {"2025-03-04"}
+    assert served.where("discount_pct IS NULL").count() == 0 < served.count()

@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from tierline import session as sessions
 from tierline.plans import jobs
-from tierline.schemas import HISTORY_SPEC, SALES_SPEC, USERS_SPEC
+from tierline.schemas import HISTORY_SPEC, SALES_SPEC, SERVING, SERVING_DISCOUNTS, USERS_SPEC
 from tierline.sources.serving import SnapshotStore
 from tierline.sources.source_db import FileSource
 from tierline.sources.warehouse import Warehouse
@@ -34,6 +34,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--source", required=True, help="folder of the source tables (Parquet)")
     p.add_argument("--warehouse", required=True, help="root folder of the warehouse tables")
     p.add_argument("--serving", help="root folder of the serving store")
+    p.add_argument("--discounts", action="store_true", help="publish each user's discount beside the class")
     p.add_argument("--namespace", default="ods", help="catalog namespace of the warehouse tables")
     p.add_argument("--run-time", help="time stamped on written history rows (default: now, UTC)")
     sub = p.add_subparsers(dest="command", required=True)
@@ -60,6 +61,12 @@ def parser() -> argparse.ArgumentParser:
     ref = sub.add_parser("refresh", help="both loads, the snapshot and publication of one day")
     ref.add_argument("--day", required=True)
 
+    catch = sub.add_parser("catch-up", help="refresh every day of a range in order")
+    gate = sub.add_parser("gated", help="snapshot and publish the days of a range up to the first not fully loaded")
+    for ranged in (catch, gate):
+        ranged.add_argument("--first", required=True)
+        ranged.add_argument("--last", required=True)
+
     rep = sub.add_parser("repair", help="reload one day and rebuild the history days after it")
     rep.add_argument("--day", required=True)
     rep.add_argument("--last", required=True)
@@ -86,7 +93,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     def store() -> SnapshotStore:
         if not args.serving:
             raise SystemExit("--serving is required for this command")
-        return SnapshotStore(spark, args.serving)
+        return SnapshotStore(spark, args.serving, SERVING_DISCOUNTS if args.discounts else SERVING)
 
     if getattr(args, "require_loads", False):
         jobs.require_loads(source, (warehouse.rows(USERS_SPEC), warehouse.rows(SALES_SPEC)), args.day)
@@ -102,6 +109,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         jobs.publish(warehouse.rows_on_days(HISTORY_SPEC, args.day, args.day), args.day, store())
     elif args.command == "refresh":
         jobs.daily_refresh(warehouse, source, store(), args.day, run_time)
+    elif args.command == "catch-up":
+        jobs.replay(warehouse, source, store(), args.first, args.last, run_time)
+    elif args.command == "gated":
+        report = jobs.gated_runs(warehouse, source, store(), args.first, args.last, run_time)
+        for row in report.orderBy("day").collect():  # a row a day
+            print(row["day"], row["status"], f"users={row['users']}", f"total_ltv={row['total_ltv']}")
     elif args.command == "repair":
         jobs.repair_day(warehouse, source, args.day, args.last, run_time)
     elif args.command == "compact":
