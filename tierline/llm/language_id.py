@@ -24,7 +24,7 @@ _CHARS_AT_ONCE = 2_000_000
 def _letter_kinds() -> np.ndarray:
     """The kind of every code point: 0 unless it is a letter."""
     kinds = np.zeros(0x110000, np.uint8)
-    letters = np.array([c for c in range(0x30000) if chr(c).isalpha()])
+    letters = np.array([c for c in range(len(kinds)) if chr(c).isalpha()])
     spread = (letters.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)
     kinds[letters] = 1 + spread % np.uint64(_LETTERS - 1)
     kinds[ord("a") : ord("z") + 1] = np.arange(1, 27)
