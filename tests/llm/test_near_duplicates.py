@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tierline.llm.components import connected_components
 from tierline.llm.embedding_dedup import linked_vectors
 from tierline.llm.simhash_dedup import fingerprint, simhash_groups
 from tierline.llm.substring_dedup import SHINGLE, _split_shingles, _verified, repeated_passages, without_repeats
+from tierline.session import shared_dir
 
 DOCS = "doc_id bigint, text string, key string"
 
@@ -21,6 +23,18 @@ def words(seed: int, n: int) -> list[str]:
     return ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
 
 
+def shuffle_files(spark) -> set[Path]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    found = {Path(f.getPath()) for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(files)}
+    return {f for f in found if f.name.startswith("shuffle_") and f.is_file()}
+
+
+def stored_bytes(spark) -> int:
+    """Bytes of shuffle files, and of what jobs keep in the shared folder."""
+    kept = Path(shared_dir(spark).removeprefix("file:"), "tierline").rglob("*.parquet")
+    return sum(f.stat().st_size for f in [*shuffle_files(spark), *kept] if f.is_file())
+
+
 def closure(ids: list[int], near) -> dict[int, int]:
     label = {i: i for i in ids}
     for _ in ids:
@@ -89,6 +103,16 @@ def test_linked_vectors_of_an_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).collect() == []
 
 
+def test_linked_vectors_store_little_more_than_the_vectors(spark):
+    x = np.random.default_rng(5).normal(size=(4000, 64)).astype(np.float32)
+    x[1::2] = x[::2] * 1.5
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>")
+    before = stored_bytes(spark)
+    got = linked_vectors(table, tile_rows=200).collect()
+    assert stored_bytes(spark) - before < 3 * x.nbytes
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (1, i - i % 2) for i in range(len(x))}
+
+
 def passages_table(spark):
     shared, edited = words(1, 70), words(2, 120)
     near = edited.copy()
