@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from pathlib import Path
 
 import numpy as np
@@ -138,6 +139,17 @@ def test_repeated_passages_are_found_and_short_ones_left(spark):
     assert spans[4][0] <= 9 and spans[4][1] == 129
 
 
+def test_repeated_passages_leave_no_shuffle_files(spark):
+    table = passages_table(spark)
+    before = shuffle_files(spark)
+    found = repeated_passages(table)
+    ends = time.time() + 20  # files go in the background
+    while shuffle_files(spark) - before and time.time() < ends:
+        time.sleep(0.2)
+    assert not shuffle_files(spark) - before
+    assert {(r.doc_id, r.first_id) for r in found.collect()} == {(2, 1), (4, 3)}
+
+
 @pytest.mark.parametrize("size", [50, 51, 60, 70, 83, 95])
 def test_a_passage_with_one_word_changed_anywhere_is_found_whole(size):
     passage = words(3, size)

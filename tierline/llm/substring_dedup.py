@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.session import scratch
+from tierline.session import freed_shuffles, scratch
 
 SHINGLE = 5
 _CHARS_AT_ONCE = 500_000
@@ -257,13 +257,16 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     )
     stretch = F.floor(F.col("at") / (4 * least_words))
     merged = matches.groupBy("doc_id", "first_id", stretch.alias("stretch"))
-    merged.agg(*reach("at", ""), *reach("first_at", "first_")).drop("stretch").write.parquet(f"{folder}/merged")
+    with freed_shuffles(spark):
+        merged.agg(*reach("at", ""), *reach("first_at", "first_")).drop("stretch").write.parquet(f"{folder}/merged")
     merged = spark.read.parquet(f"{folder}/merged")
 
-    own = merged.select("doc_id", "low", "high", F.lit(True).alias("own"))
-    first = merged.select("first_id", "first_low", "first_high", F.lit(False))
-    ranges = own.union(first).distinct()
-    wanted = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high", "own")).alias("ranges"))
+    # The words of a text's own stretch carry the place they are compared with, so they are
+    # sent on once; the words of that place name themselves.
+    place = ["first_id", "first_low", "first_high"]
+    own = merged.select("doc_id", "low", "high", *place, F.lit(True).alias("own"))
+    first = merged.select(*place).distinct().select(*place, *place, F.lit(False))
+    wanted = own.union(first).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high", *place, "own")).alias("ranges"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -271,11 +274,16 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
             for doc_id, text, ranges in zip(f["doc_id"], f["text"], f["ranges"]):
                 words = text.encode().split()
                 for r in ranges:
-                    out.append((doc_id, r["low"], r["high"], r["own"], b" ".join(words[r["low"] : r["high"]]).decode()))
-            yield pd.DataFrame(out, columns=["doc_id", "low", "high", "own", "words"])
+                    part = b" ".join(words[r["low"] : r["high"]]).decode()
+                    out.append((doc_id, r["low"], *(r[c] for c in place), r["own"], part))
+            yield pd.DataFrame(out, columns=["doc_id", "low", *place, "own", "words"])
 
     once = rows.join(wanted, "doc_id").dropDuplicates(["doc_id"])
-    once.mapInPandas(cut, "doc_id bigint, low int, high int, own boolean, words string").write.parquet(f"{folder}/pieces")
+    pieces = once.mapInPandas(
+        cut, "doc_id bigint, low int, first_id bigint, first_low int, first_high int, own boolean, words string"
+    )
+    with freed_shuffles(spark):
+        pieces.write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -289,14 +297,15 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
                         out.append((doc_id, low + start, low + end, first_id, found))
             yield pd.DataFrame(out, columns=["doc_id", "start", "end", "first_id", "similarity"])
 
-    firsts = pieces.where("not own").drop("own").toDF("first_id", "first_low", "first_high", "first_words")
-    both = merged.join(pieces.where("own"), ["doc_id", "low", "high"]).join(firsts, ["first_id", "first_low", "first_high"])
+    firsts = pieces.where("not own").select(*place, F.col("words").alias("first_words"))
+    both = pieces.where("own").drop("own").join(firsts, place)
     found = both.select("doc_id", "low", "first_id", "words", "first_words").mapInPandas(
         verify, "doc_id bigint, start int, end int, first_id bigint, similarity double"
     )
-    return found.groupBy("doc_id", "start", "end").agg(F.min_by(F.struct("first_id", "similarity"), "first_id").alias("of")).select(
-        "doc_id", "start", "end", "of.*"
-    )
+    found = found.groupBy("doc_id", "start", "end").agg(F.min_by(F.struct("first_id", "similarity"), "first_id").alias("of"))
+    with freed_shuffles(spark):
+        found.select("doc_id", "start", "end", "of.*").write.parquet(f"{folder}/found")
+    return spark.read.parquet(f"{folder}/found")
 
 
 def without_repeats(docs: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
